@@ -136,3 +136,13 @@ def traffic_hourly_sparse(spark: SparkSession, data_dir: str, week_start: dt.dat
     write_csv_locale(out, run.path("csv"), sort_by=["datetime"], single_file=True)
     run.report(frame_summary(out), "frame_summary")
     return out.orderBy("datetime")
+
+
+def sink_csv_locale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dense weekly traffic table in the export dialect; return the written lines."""
+    from kerbside.sources.csv_locale import read_text_lines
+
+    run = Run(spark, "sink_csv_locale", data_dir, out_dir)
+    dense = traffic_hourly_dense(run.spark, data_dir, out_dir=run.path("dense"))
+    write_csv_locale(dense, run.path("csv"), sort_by=["datetime"], single_file=True)
+    return read_text_lines(run.spark, run.path("csv")).select("line_no", "line")
