@@ -60,3 +60,22 @@ def round_half_even(x: Column | str, places: int = 6) -> Column:
     """Round to ``places`` decimals, ties to even, by scaling (as a spreadsheet export does)."""
     scale = float(10 ** places)
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
+
+
+def _sql_pattern(p: str) -> str:
+    return p.removeprefix("^").removesuffix("$").replace("'", "''")
+
+
+def number_sql(col: str) -> str:
+    """``number_value`` as DuckDB SQL (reference queries in tests)."""
+    strip = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return (f"(CASE WHEN regexp_full_match({col}, '{_sql_pattern(NUMBER_PATTERN)}') THEN try_cast({strip} AS DOUBLE) "
+            f"WHEN regexp_full_match({col}, '{_sql_pattern(SPECIAL_PATTERN)}') THEN "
+            f"(CASE WHEN lower({strip}) LIKE '%nan' THEN 'nan'::DOUBLE WHEN {strip} LIKE '-%' THEN '-inf'::DOUBLE "
+            f"ELSE 'inf'::DOUBLE END) END)")
+
+
+def counter_sql(col: str) -> str:
+    """``counter_value`` as DuckDB SQL (reference queries in tests)."""
+    return (f"(CASE WHEN regexp_full_match({col}, '{_sql_pattern(COUNTER_PATTERN)}') THEN "
+            f"try_cast(regexp_extract({col}, '^{_WS}*([+-]?[0-9]+)', 1) AS BIGINT) END)")

@@ -25,3 +25,10 @@ def floor_hour(ts: Column | str) -> Column:
     """Truncate a TIMESTAMP_NTZ to its hour (the session runs in UTC, see ``kerbside.session``)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_trunc("hour", ts).cast("timestamp_ntz")
+
+
+def iso_timestamp_sql(col: str) -> str:
+    """The same reading as DuckDB SQL (reference queries in tests); hours above 23 rejected."""
+    s = f"replace({col}, 'Z', '')"
+    shape = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
+    return f"(CASE WHEN regexp_full_match({s}, '{shape}') THEN try_cast(replace({s}, 'T', ' ') AS TIMESTAMP) END)"

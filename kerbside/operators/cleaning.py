@@ -108,3 +108,58 @@ def clean_traffic(counted: DataFrame) -> DataFrame:
                 traffic_file_start(F.col("source_file")).alias("file_start"))
         .where(F.col("counter").isNotNull())
     )
+
+
+def sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_fragments():
+    from kerbside.functions.numbers import counter_sql, number_sql
+    from kerbside.functions.timestamps import iso_timestamp_sql
+    return iso_timestamp_sql, number_sql, counter_sql
+
+
+_iso, _num, _cnt = _sql_fragments()
+SLICE_FILE_SQL = r"regexp_full_match(source_file, '[^/]+/sensordata_environment_[0-9]{4}-[0-9]{2}-[0-9]{2}_(00-08|08-16|16-00)\.json')"
+
+# Reference SQL (DuckDB) for the typed candidate and clean environment readings: CTEs ``cand``
+# (one row per reading and site box, with parsed time and number) and ``clean``.
+ENVIRONMENT_CLEAN_CTES_SQL = f"""
+env AS (SELECT DISTINCT source_file, pos, device, lat, lon, parameter, timestamp, value FROM env_readings
+        WHERE parameter IN ({sql_list(ALLOWED_PARAMETERS)}) AND timestamp IS NOT NULL AND value IS NOT NULL),
+cand AS (SELECT e.source_file, e.pos, s.site_id, e.device, e.parameter, e.timestamp, e.value,
+                {_iso('e.timestamp')} AS datetime, {_num('e.value')} AS number
+         FROM env e JOIN sites s ON abs(e.lat - s.lat) <= {BOX_TOLERANCE} AND abs(e.lon - s.lon) <= {BOX_TOLERANCE}),
+clean AS (SELECT source_file, pos, site_id, device, replace(parameter, '{PARAMETER_SUFFIX}', '') AS parameter,
+                 datetime, date_trunc('hour', datetime) AS hour, number AS value
+          FROM cand WHERE datetime IS NOT NULL AND number IS NOT NULL)"""
+
+# Reference SQL (DuckDB): ``clean_traffic`` (typed car rows with their file START date) and
+# ``deltas`` (previous counter and increment per location and zone in delivery order).
+TRAFFIC_DELTA_CTES_SQL = f"""
+trows AS (SELECT DISTINCT source_file, pos, locationName, zoneId, timestamp, counter, avgSpeed FROM traffic_readings
+          WHERE type = '{VEHICLE_TYPE}' AND locationName IS NOT NULL AND zoneId IS NOT NULL
+            AND timestamp IS NOT NULL AND counter IS NOT NULL),
+clean_traffic AS (SELECT source_file, pos, locationName, zoneId, {_cnt('counter')} AS counter,
+                         {_iso('timestamp')} AS datetime, {_num('avgSpeed')} AS speed,
+                         coalesce(try_strptime(regexp_extract(source_file, '{TRAFFIC_FILE_PATTERN}', 1), '%Y-%m-%d'),
+                                  TIMESTAMP '{NO_DATE}') AS file_start
+                  FROM trows WHERE {_cnt('counter')} IS NOT NULL),
+lagged AS (SELECT *, lag(counter) OVER (PARTITION BY locationName, zoneId ORDER BY file_start, source_file, pos)
+                 AS prev_counter FROM clean_traffic),
+deltas AS (SELECT *, CASE WHEN prev_counter IS NULL THEN 0 WHEN counter < prev_counter THEN counter
+                          ELSE counter - prev_counter END AS delta FROM lagged)"""
+
+
+def hourly_traffic_sql(source: str, keys: str = "", rounded: bool = True) -> str:
+    """Reference SQL (DuckDB) of ``hourly_traffic`` over the CTE ``source`` (deltas)."""
+    ks = f"{keys}, " if keys else ""
+    speed = ("sum(CASE WHEN speed IS NOT NULL THEN delta * speed END) / "
+             "sum(CASE WHEN speed IS NOT NULL THEN delta END)")
+    out = f"CASE WHEN NOT isnan({speed}) THEN {speed} END"
+    if rounded:
+        out = f"round_even({out}, 6)"
+    return (f"SELECT {ks}date_trunc('hour', datetime) AS datetime, CAST(sum(delta) AS BIGINT) AS traffic_pkw_total, "
+            f"{out} AS traffic_pkw_avg_speed FROM {source} WHERE delta > 0 AND datetime IS NOT NULL "
+            f"GROUP BY {ks}date_trunc('hour', datetime)")

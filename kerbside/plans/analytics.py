@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions import floor_hour, is_number, iso_timestamp, round_half_even
-from kerbside.operators.cleaning import strip_suffix
+from kerbside.functions.numbers import number_sql
+from kerbside.functions.timestamps import iso_timestamp_sql
+from kerbside.operators.cleaning import (
+    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, TRAFFIC_DELTA_CTES_SQL, hourly_traffic_sql, sql_list, strip_suffix,
+)
 from kerbside.operators.grid import densify, entity_grid, hour_grid, ntz, window_bounds
 from kerbside.operators.hourly import file_hour_means, wide_from_file_means
 from kerbside.operators.joins import bounded_broadcast
@@ -19,7 +23,8 @@ from kerbside.plans import environment as env_jobs
 from kerbside.plans import traffic as traffic_jobs
 from kerbside.plans.common import Run
 from kerbside.presets import (
-    ALLOWED_PARAMETERS, MEASURES, PERIOD_END, PERIOD_START, WATCHED_SITE_ID, WEEK_END, WEEK_START,
+    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS, WATCHED_SITE_ID,
+    WEEK_END, WEEK_START,
 )
 from kerbside.sources.csv_locale import write_csv_locale
 from kerbside.sources.manifest import SLICE_FILE_PATTERN
@@ -230,3 +235,93 @@ def combined_watched_week(spark: SparkSession, data_dir: str, week_start: dt.dat
     run.report(frame_summary(joined), "frame_summary")
     return joined
 
+
+
+# Reference SQL (DuckDB) of the analyses, used by the tests to check the Spark jobs.
+_ALL_SITES = f"a AS ({env_jobs.ENVIRONMENT_HOURLY_ALL_SITES_SQL})"
+_GRID_SQL = (f"grid AS (SELECT unnest(generate_series(TIMESTAMP '{PERIOD_START.isoformat()} 00:00:00', "
+             f"TIMESTAMP '{PERIOD_END.isoformat()} 23:00:00', INTERVAL 1 HOUR)) AS datetime)")
+
+DAILY_SITE_SUMMARY_SQL = f"""WITH {_ALL_SITES}
+SELECT site_id, CAST(datetime AS DATE) AS day, parameter, count(*) AS hours, avg(value) AS mean, min(value) AS min,
+       max(value) AS max FROM a WHERE value IS NOT NULL GROUP BY ALL"""
+
+TOP_NO2_HOURS_SQL = f"""WITH {_ALL_SITES},
+r AS (SELECT site_id, CAST(row_number() OVER (PARTITION BY site_id ORDER BY value DESC, datetime) AS INT) AS rank,
+             datetime, value FROM a WHERE parameter = 'NO2' AND value IS NOT NULL)
+SELECT * FROM r WHERE rank <= 5"""
+
+ROLLING_8H_MEAN_SQL = f"""WITH {_ALL_SITES}
+SELECT site_id, parameter, datetime, CAST(count(*) OVER w AS INT) AS hours_used, avg(value) OVER w AS rolling_mean
+FROM a WHERE value IS NOT NULL
+WINDOW w AS (PARTITION BY site_id, parameter ORDER BY datetime RANGE BETWEEN INTERVAL 7 HOURS PRECEDING AND CURRENT ROW)"""
+
+WEEK_OVER_WEEK_CHANGE_SQL = f"""WITH {_ALL_SITES},
+w AS (SELECT site_id, parameter, CAST(date_trunc('week', datetime) AS DATE) AS week_start, avg(value) AS mean FROM a
+      WHERE value IS NOT NULL AND datetime BETWEEN TIMESTAMP '{PERIOD_START.isoformat()} 00:00:00'
+                                            AND TIMESTAMP '{PERIOD_END.isoformat()} 23:00:00' GROUP BY ALL)
+SELECT c.site_id, c.parameter, c.week_start, c.mean, p.mean AS prev_mean, c.mean - p.mean AS change
+FROM w c JOIN w p ON c.site_id = p.site_id AND c.parameter = p.parameter AND p.week_start = c.week_start - 7"""
+
+DISTRICT_DAILY_ROLLUP_SQL = f"""WITH {_ALL_SITES},
+j AS (SELECT a.parameter, a.value, s.district, CAST(a.datetime AS DATE) AS day FROM a JOIN sites s USING (site_id)
+      WHERE a.value IS NOT NULL)
+SELECT CASE grouping(district, day) WHEN 0 THEN 'district_day' WHEN 1 THEN 'district' ELSE 'all' END AS level,
+       district, day, parameter, count(*) AS hours, avg(value) AS mean
+FROM j GROUP BY GROUPING SETS ((parameter, district, day), (parameter, district), (parameter))"""
+
+EXACT_DAILY_MEDIAN_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL}
+SELECT site_id, parameter, CAST(hour AS DATE) AS day, count(*) AS readings, median(value) AS median
+FROM clean WHERE NOT isnan(value) GROUP BY ALL"""
+
+SENSOR_OUTAGE_INTERVALS_SQL = f"""WITH e AS (SELECT DISTINCT source_file, pos, device, parameter, timestamp, value FROM env_readings
+           WHERE device IS NOT NULL AND parameter IN ({sql_list(ALLOWED_PARAMETERS)})),
+h AS (SELECT DISTINCT device, replace(parameter, '_PT10S', '') AS parameter,
+             date_trunc('hour', {iso_timestamp_sql('timestamp')}) AS hour FROM e
+      WHERE {iso_timestamp_sql('timestamp')} IS NOT NULL AND {number_sql('value')} IS NOT NULL),
+g AS (SELECT *, lag(hour) OVER (PARTITION BY device, parameter ORDER BY hour) AS prev FROM h)
+SELECT device, parameter, prev + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', prev, hour) - 1 AS BIGINT) AS hours
+FROM g WHERE prev IS NOT NULL AND date_diff('hour', prev, hour) - 1 >= 6"""
+
+_LOCATIONS_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL},
+th AS ({hourly_traffic_sql("deltas", keys="locationName")})"""
+
+RUNNING_DAILY_CAR_TOTAL_SQL = f"""{_LOCATIONS_SQL}
+SELECT locationName, datetime, CAST(sum(traffic_pkw_total) OVER (PARTITION BY locationName, CAST(datetime AS DATE)
+       ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total FROM th"""
+
+DENSIFY_TRAFFIC_SQL = f"""{_LOCATIONS_SQL}, {_GRID_SQL},
+lg AS (SELECT l.locationName, grid.datetime FROM (SELECT DISTINCT locationName FROM th) l, grid)
+SELECT lg.locationName, lg.datetime, coalesce(th.traffic_pkw_total, 0) AS traffic_pkw_total, th.traffic_pkw_avg_speed
+FROM lg LEFT JOIN th USING (locationName, datetime)"""
+
+ZERO_TRAFFIC_STREAKS_SQL = f"""WITH d AS ({DENSIFY_TRAFFIC_SQL}),
+z AS (SELECT locationName, datetime,
+             epoch(datetime) / 3600 - row_number() OVER (PARTITION BY locationName ORDER BY datetime) AS grp
+      FROM d WHERE traffic_pkw_total = 0)
+SELECT locationName, min(datetime) AS start, max(datetime) AS "end", count(*) AS hours FROM z GROUP BY locationName, grp"""
+
+JOIN_HOURLY_SQL = f"""WITH site AS (SELECT lat, lon FROM sites WHERE site_id = {WATCHED_SITE_ID}),
+env AS (SELECT DISTINCT e.source_file, e.pos, e.parameter, e.timestamp, e.value FROM env_readings e, site s
+        WHERE {SLICE_FILE_SQL.replace("source_file", "e.source_file")} AND e.parameter IN ({sql_list(ALLOWED_PARAMETERS)})
+          AND e.timestamp IS NOT NULL AND e.value IS NOT NULL
+          AND abs(e.lat - s.lat) <= {BOX_TOLERANCE} AND abs(e.lon - s.lon) <= {BOX_TOLERANCE}),
+typed AS (SELECT source_file, replace(parameter, '_PT10S', '') AS parameter, {iso_timestamp_sql('timestamp')} AS t,
+                 {number_sql('value')} AS value FROM env),
+fm AS (SELECT source_file, date_trunc('hour', t) AS hour, parameter, avg(value) AS mean FROM typed
+       WHERE t IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+wide AS (SELECT hour AS datetime, {", ".join(f"avg(CASE WHEN parameter = '{m}' AND NOT isnan(mean) THEN mean END) AS {m}" for m in MEASURES)}
+         FROM fm GROUP BY hour),
+{TRAFFIC_DELTA_CTES_SQL},
+watched AS (SELECT * FROM deltas WHERE locationName IN ({sql_list(WATCHED_LOCATIONS)})),
+th AS ({hourly_traffic_sql("watched", rounded=False)}),
+{_GRID_SQL}
+SELECT grid.datetime, {", ".join(f"wide.{m}" for m in MEASURES)}, coalesce(th.traffic_pkw_total, 0) AS traffic_pkw_total,
+       round_even(th.traffic_pkw_avg_speed, 6) AS traffic_pkw_avg_speed
+FROM grid LEFT JOIN wide USING (datetime) LEFT JOIN th USING (datetime)"""
+
+TRAFFIC_WEEKDAY_PROFILE_SQL = f"""WITH j AS ({JOIN_HOURLY_SQL})
+SELECT CAST(isodow(datetime) AS INT) AS weekday, CAST(hour(datetime) AS INT) AS hour_of_day, count(*) AS weeks,
+       avg(traffic_pkw_total) AS mean_cars, min(traffic_pkw_total) AS min_cars, max(traffic_pkw_total) AS max_cars
+FROM j GROUP BY ALL"""

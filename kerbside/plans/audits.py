@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import counter_value, floor_hour, is_counter, is_number, iso_timestamp, number_value
+from kerbside.functions.numbers import counter_sql, number_sql
+from kerbside.functions.timestamps import iso_timestamp_sql
+from kerbside.operators.cleaning import sql_list
 from kerbside.presets import ALLOWED_PARAMETERS, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS
 from kerbside.sources import manifest as mf
 from kerbside.sources.tables import read_table
@@ -134,3 +137,60 @@ def location_name_variants(spark: SparkSession, data_dir: str, watched=WATCHED_L
     targets = [fold_text(w) for w in watched]
     return (names.where(_fold_udf()(F.col("locationName")).isin(targets))
             .withColumn("exact", F.col("locationName").isin(list(watched))))
+
+
+# Reference SQL (DuckDB) of the audit queries, used by the tests to check the Spark jobs.
+SLICE_PATTERN_SQL = mf.SLICE_FILE_PATTERN.removeprefix("^").removesuffix("$")
+_MANIFEST_SQL = f"""SELECT g.gateway, CAST(t.d AS DATE) AS slice_date, s.slice,
+       g.gateway || '/sensordata_environment_' || strftime(t.d, '%Y-%m-%d') || '_' || s.slice || '.json' AS file_name
+FROM (SELECT DISTINCT gateway FROM env_files) g,
+     generate_series(DATE '{PERIOD_START.isoformat()}', DATE '{PERIOD_END.isoformat()}', INTERVAL 1 DAY) t(d),
+     (VALUES ('00-08'), ('08-16'), ('16-00')) s(slice)"""
+
+PARSE_ISO_TIMESTAMP_SQL = f"""WITH r AS (SELECT timestamp AS raw FROM env_readings WHERE timestamp IS NOT NULL
+           UNION SELECT timestamp FROM traffic_readings WHERE timestamp IS NOT NULL),
+p AS (SELECT raw, {iso_timestamp_sql('raw')} AS parsed FROM r)
+SELECT raw, parsed, date_trunc('hour', parsed) AS hour FROM p"""
+
+COERCE_VALUE_SQL = f"""WITH r AS (SELECT value AS raw FROM env_readings WHERE value IS NOT NULL
+           UNION SELECT avgSpeed FROM traffic_readings WHERE avgSpeed IS NOT NULL),
+p AS (SELECT raw, {number_sql('raw')} AS number FROM r)
+SELECT raw, number, number IS NOT NULL AS is_number FROM p"""
+
+COERCE_COUNTER_SQL = f"""WITH r AS (SELECT DISTINCT counter AS raw FROM traffic_readings WHERE counter IS NOT NULL),
+p AS (SELECT raw, {counter_sql('raw')} AS counter FROM r)
+SELECT raw, counter, counter IS NOT NULL AS valid FROM p"""
+
+PARAMETER_CATALOG_SQL = f"""SELECT parameter, count(*) AS readings,
+       coalesce(parameter IN ({sql_list(ALLOWED_PARAMETERS)}), false) AS allowed
+FROM (SELECT DISTINCT source_file, pos, parameter FROM env_readings) GROUP BY parameter"""
+
+SLICE_MANIFEST_SQL = _MANIFEST_SQL
+
+MISSING_SLICES_SQL = f"""SELECT * FROM ({_MANIFEST_SQL}) m WHERE file_name NOT IN (SELECT file_name FROM env_files)"""
+
+UNEXPECTED_FILES_SQL = f"""SELECT file_name, gateway, size_bytes, received_at FROM env_files
+WHERE file_name NOT IN (SELECT file_name FROM ({_MANIFEST_SQL}))"""
+
+DELIVERY_LATENCY_SQL = f"""WITH m AS ({_MANIFEST_SQL}),
+d AS (SELECT m.file_name, m.gateway, CAST(m.slice_date AS TIMESTAMP) + to_hours(CASE m.slice WHEN '00-08' THEN 8
+             WHEN '08-16' THEN 16 ELSE 24 END) AS slice_end, f.received_at
+      FROM m JOIN env_files f USING (file_name))
+SELECT file_name, gateway, slice_end, received_at,
+       CAST(floor(date_diff('microsecond', slice_end, received_at) / 60000000.0) AS BIGINT) AS delay_minutes FROM d"""
+
+LATE_DELIVERIES_SQL = f"""WITH r AS (SELECT DISTINCT source_file, pos, timestamp FROM env_readings
+           WHERE regexp_full_match(source_file, '{SLICE_PATTERN_SQL}')),
+p AS (SELECT source_file, {iso_timestamp_sql('timestamp')} AS t,
+             CAST(regexp_extract(source_file, '{SLICE_PATTERN_SQL}', 2) AS TIMESTAMP) AS d,
+             regexp_extract(source_file, '{SLICE_PATTERN_SQL}', 3) AS s FROM r)
+SELECT source_file AS file_name, count(*) AS readings,
+       count_if(t < d + to_hours(CASE s WHEN '00-08' THEN 0 WHEN '08-16' THEN 8 ELSE 16 END)) AS before_slice,
+       count_if(t >= d + to_hours(CASE s WHEN '00-08' THEN 8 WHEN '08-16' THEN 16 ELSE 24 END)) AS after_slice
+FROM p WHERE t IS NOT NULL GROUP BY source_file"""
+
+DUPLICATE_READINGS_SQL = """SELECT device, parameter, timestamp, count(*) AS copies, count(DISTINCT source_file) AS files,
+       count(DISTINCT value) AS "values"
+FROM (SELECT DISTINCT source_file, pos, device, parameter, timestamp, value FROM env_readings
+      WHERE device IS NOT NULL AND parameter IS NOT NULL AND timestamp IS NOT NULL)
+GROUP BY device, parameter, timestamp HAVING count(*) >= 2"""

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
 from kerbside.functions import floor_hour, is_number, iso_timestamp, number_value
-from kerbside.operators.cleaning import clean_environment, environment_candidates, quarantine_environment, strip_suffix
+from kerbside.operators.cleaning import (
+    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, clean_environment, environment_candidates, quarantine_environment,
+    strip_suffix,
+)
 from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
 from kerbside.operators.grid import densify, entity_grid, hour_grid, window_bounds
 from kerbside.operators.hourly import file_hour_means, merge_file_means, pivot_long, wide_from_file_means
@@ -215,3 +218,45 @@ def device_site_assignment(spark: SparkSession, data_dir: str, tolerance: float
                 F.coalesce(F.col("in_box"), F.lit(0)).cast("bigint").alias("in_box"),
                 F.coalesce(F.col("sites"), F.array().cast("array<bigint>")).alias("sites"))
     )
+
+
+# Reference SQL (DuckDB) of the environment queries, used by the tests to check the Spark jobs.
+_FILE_MEANS_SQL = """fm AS (SELECT site_id, source_file, hour, parameter, avg(value) AS mean, count(*) AS readings
+        FROM clean GROUP BY site_id, source_file, hour, parameter)"""
+_SITE_BOX = f"abs(e.lat - s.lat) <= {BOX_TOLERANCE} AND abs(e.lon - s.lon) <= {BOX_TOLERANCE}"
+
+FILTER_GEO_BOX_SQL = f"""SELECT DISTINCT e.source_file, e.pos, s.site_id FROM env_readings e JOIN sites s ON {_SITE_BOX}"""
+
+CLEAN_ENVIRONMENT_READINGS_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL}
+SELECT source_file, pos, site_id, device, parameter, datetime, hour, value FROM clean"""
+
+READING_QUARANTINE_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL}
+SELECT source_file, pos, site_id, timestamp, value,
+       CASE WHEN datetime IS NULL THEN 'invalid_timestamp' ELSE 'not_a_number' END AS reason
+FROM cand WHERE datetime IS NULL OR number IS NULL"""
+
+HOURLY_MEAN_PER_FILE_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL}, {_FILE_MEANS_SQL}
+SELECT site_id, source_file, hour, parameter, mean, readings FROM fm"""
+
+ENVIRONMENT_HOURLY_ALL_SITES_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL.replace(
+    "FROM env_readings", f"FROM (SELECT * FROM env_readings WHERE {SLICE_FILE_SQL})", 1)}, {_FILE_MEANS_SQL}
+SELECT site_id, hour AS datetime, parameter, avg(CASE WHEN NOT isnan(mean) THEN mean END) AS value
+FROM fm GROUP BY site_id, hour, parameter"""
+
+PIVOT_PARAMETERS_SQL = f"""WITH a AS ({ENVIRONMENT_HOURLY_ALL_SITES_SQL})
+SELECT site_id, datetime, {", ".join(f"max(CASE WHEN parameter = '{m}' THEN value END) AS {m}" for m in MEASURES)}
+FROM a GROUP BY site_id, datetime"""
+
+SPLIT_HOURS_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL}, {_FILE_MEANS_SQL}
+SELECT site_id, hour, parameter, count(*) AS files, avg(CASE WHEN NOT isnan(mean) THEN mean END) AS value,
+       sum(CASE WHEN NOT isnan(mean) THEN mean * readings END) / sum(CASE WHEN NOT isnan(mean) THEN readings END)
+         AS pooled_mean
+FROM fm GROUP BY site_id, hour, parameter HAVING count(*) >= 2"""
+
+DEVICE_SITE_ASSIGNMENT_SQL = f"""WITH r AS (SELECT DISTINCT source_file, pos, device, lat, lon FROM env_readings WHERE device IS NOT NULL),
+hits AS (SELECT e.source_file, e.pos, e.device, s.site_id FROM r e JOIN sites s ON {_SITE_BOX}),
+c AS (SELECT device, count(*) AS readings, count_if(lat IS NOT NULL AND lon IS NOT NULL) AS located FROM r GROUP BY device),
+b AS (SELECT device, count(DISTINCT (source_file, pos)) AS in_box, list_sort(list(DISTINCT site_id)) AS sites
+      FROM hits GROUP BY device)
+SELECT c.device, readings, located, coalesce(in_box, 0) AS in_box, coalesce(sites, []::BIGINT[]) AS sites
+FROM c LEFT JOIN b USING (device)"""

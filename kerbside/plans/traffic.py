@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
 from kerbside.functions import is_counter, is_number, iso_timestamp
-from kerbside.operators.cleaning import clean_traffic, counted_traffic
+from kerbside.operators.cleaning import (
+    TRAFFIC_DELTA_CTES_SQL, clean_traffic, counted_traffic, hourly_traffic_sql, sql_list,
+)
 from kerbside.operators.counters import counter_deltas
 from kerbside.operators.grid import densify, hour_grid, window_bounds
 from kerbside.operators.hourly import hourly_traffic
@@ -146,3 +148,23 @@ def sink_csv_locale(spark: SparkSession, data_dir: str, out_dir: str | None = No
     dense = traffic_hourly_dense(run.spark, data_dir, out_dir=run.path("dense"))
     write_csv_locale(dense, run.path("csv"), sort_by=["datetime"], single_file=True)
     return read_text_lines(run.spark, run.path("csv")).select("line_no", "line")
+
+
+# Reference SQL (DuckDB) of the traffic queries, used by the tests to check the Spark jobs.
+
+CLEAN_TRAFFIC_READINGS_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL}
+SELECT source_file, pos, locationName, zoneId, counter, datetime, speed FROM clean_traffic"""
+
+COUNTER_DELTA_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL}
+SELECT source_file, pos, locationName, zoneId, counter, prev_counter, delta FROM deltas"""
+
+COUNTER_RESETS_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL}
+SELECT source_file, pos, locationName, zoneId, prev_counter, counter, datetime FROM deltas
+WHERE prev_counter IS NOT NULL AND counter < prev_counter"""
+
+WATCHED_HOURLY_TRAFFIC_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL},
+watched AS (SELECT * FROM deltas WHERE locationName IN ({sql_list(WATCHED_LOCATIONS)}))
+{hourly_traffic_sql("watched", rounded=False)}"""
+
+TRAFFIC_HOURLY_ALL_LOCATIONS_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL}
+{hourly_traffic_sql("deltas", keys="locationName")}"""
