@@ -1,8 +1,8 @@
 """Typed, de-duplicated readings: the common input of every hourly job.
 
-Landed rows that repeat a (source_file, pos) are identical copies of one reading. Row
-filters run before the de-duplication so only the rows a job keeps are shuffled; since the
-copies are identical, filtering first or last gives the same rows.
+Landed rows that repeat a (source_file, pos) are copies of one reading (the landing replays
+whole rows). ``drop_copies`` keeps one row per key. Row filters and the projection run before
+it, so only kept columns of kept rows are shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,17 @@ TRAFFIC_FILE_PATTERN = r"sensordata_traffic_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{
 NO_DATE = "0001-01-01"
 
 
+def drop_copies(df: DataFrame, keys=("source_file", "pos")) -> DataFrame:
+    """One row per ``keys``: hash-partition on the keys, then de-duplicate inside partitions.
+
+    Copies are rare, so combining them before the shuffle saves little and would run in the
+    scan tasks; partitioning first moves all de-duplication work behind one exchange, and the
+    array position spreads even a very large file evenly over the partitions.
+    """
+    keys = list(keys)
+    return df.repartition(*keys).dropDuplicates(keys)
+
+
 def strip_suffix(parameter, suffix: str = PARAMETER_SUFFIX):
     """'NO2_PT10S' -> 'NO2'."""
     return F.replace(parameter, F.lit(suffix), F.lit(""))
@@ -41,7 +52,8 @@ def environment_candidates(env_readings: DataFrame, sites: DataFrame,
     )
     return (
         assign_sites(kept, sites, tolerance)
-        .dropDuplicates(["source_file", "pos", "site_id"])
+        .select("source_file", "pos", "site_id", "device", "parameter", "timestamp", "value")
+        .transform(lambda df: drop_copies(df, ("source_file", "pos", "site_id")))
         .withColumn("datetime", iso_timestamp("timestamp"))
         .withColumn("number", number_value("value"))
         .withColumn("is_number", is_number("value"))
@@ -89,7 +101,7 @@ def counted_traffic(traffic_readings: DataFrame, vehicle_type: str = VEHICLE_TYP
     return (
         traffic_readings.where(cond)
         .select("source_file", "pos", "locationName", "zoneId", "timestamp", "counter", "avgSpeed")
-        .dropDuplicates(["source_file", "pos"])
+        .transform(drop_copies)
     )
 
 

@@ -12,7 +12,8 @@ from kerbside.functions import floor_hour, is_number, iso_timestamp, round_half_
 from kerbside.functions.numbers import number_sql
 from kerbside.functions.timestamps import iso_timestamp_sql
 from kerbside.operators.cleaning import (
-    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, TRAFFIC_DELTA_CTES_SQL, hourly_traffic_sql, sql_list, strip_suffix,
+    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, TRAFFIC_DELTA_CTES_SQL, drop_copies, hourly_traffic_sql, sql_list,
+    strip_suffix,
 )
 from kerbside.operators.grid import densify, entity_grid, hour_grid, ntz, window_bounds
 from kerbside.operators.hourly import file_hour_means, wide_from_file_means
@@ -135,7 +136,7 @@ def sensor_outage_intervals(spark: SparkSession, data_dir: str, min_hours: int =
     env = (read_table(spark, data_dir, "env_readings")
            .where(F.col("device").isNotNull() & F.col("parameter").isin(list(parameters)))
            .select("source_file", "pos", "device", "parameter", "timestamp", "value")
-           .dropDuplicates(["source_file", "pos"]))
+           .transform(drop_copies))
     t = iso_timestamp("timestamp")
     hours = (env.where(t.isNotNull() & is_number("value"))
              .select("device", strip_suffix(F.col("parameter")).alias("parameter"), floor_hour(t).alias("hour"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import counter_value, floor_hour, is_counter, is_number, iso_timestamp, number_value
 from kerbside.functions.numbers import counter_sql, number_sql
 from kerbside.functions.timestamps import iso_timestamp_sql
-from kerbside.operators.cleaning import sql_list
+from kerbside.operators.cleaning import drop_copies, sql_list
 from kerbside.presets import ALLOWED_PARAMETERS, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS
 from kerbside.sources import manifest as mf
 from kerbside.sources.tables import read_table
@@ -49,7 +49,7 @@ def delivery_latency(spark: SparkSession, data_dir: str, first_day: dt.date = PE
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slice file: readings before its slice and at or after its end."""
     env = (read_table(spark, data_dir, "env_readings").where(F.col("source_file").rlike(mf.SLICE_FILE_PATTERN))
-           .select("source_file", "pos", "timestamp").dropDuplicates(["source_file", "pos"]))
+           .select("source_file", "pos", "timestamp").transform(drop_copies))
     named = env.select("source_file", iso_timestamp("timestamp").alias("t"), *mf.parse_slice_name("source_file"))
     start, end = mf.slice_bounds(F.col("name_date"), F.col("name_slice"))
     return (
@@ -89,7 +89,7 @@ def parameter_catalog(spark: SparkSession, data_dir: str, allowed=ALLOWED_PARAME
     """Every parameter text (null included) with its reading count and whether it is allowed."""
     env = read_table(spark, data_dir, "env_readings").select("source_file", "pos", "parameter")
     return (
-        env.dropDuplicates(["source_file", "pos"]).groupBy("parameter").agg(F.count(F.lit(1)).alias("readings"))
+        env.transform(drop_copies).groupBy("parameter").agg(F.count(F.lit(1)).alias("readings"))
         .withColumn("allowed", F.coalesce(F.col("parameter").isin(list(allowed)), F.lit(False)))
     )
 
@@ -99,7 +99,7 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     env = (read_table(spark, data_dir, "env_readings")
            .where(F.col("device").isNotNull() & F.col("parameter").isNotNull() & F.col("timestamp").isNotNull())
            .select("source_file", "pos", "device", "parameter", "timestamp", "value")
-           .dropDuplicates(["source_file", "pos"]))
+           .transform(drop_copies))
     return (
         env.groupBy("device", "parameter", "timestamp").agg(
             F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
@@ -132,7 +132,7 @@ def location_name_variants(spark: SparkSession, data_dir: str, watched=WATCHED_L
     Rows are counted per name first, so the Python fold runs once per distinct name.
     """
     names = (read_table(spark, data_dir, "traffic_readings").where(F.col("locationName").isNotNull())
-             .select("source_file", "pos", "locationName").dropDuplicates(["source_file", "pos"])
+             .select("source_file", "pos", "locationName").transform(drop_copies)
              .groupBy("locationName").agg(F.count(F.lit(1)).alias("rows")))
     targets = [fold_text(w) for w in watched]
     return (names.where(_fold_udf()(F.col("locationName")).isin(targets))

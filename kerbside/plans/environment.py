@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.errors import DataQualityError
 from kerbside.functions import floor_hour, is_number, iso_timestamp, number_value
 from kerbside.operators.cleaning import (
-    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, clean_environment, environment_candidates, quarantine_environment,
+    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, clean_environment, drop_copies, environment_candidates, quarantine_environment,
     strip_suffix,
 )
 from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
@@ -47,7 +47,7 @@ def filter_geo_box(spark: SparkSession, data_dir: str, tolerance: float = BOX_TO
     """(source_file, pos, site_id) for every reading inside a site's square box."""
     env = read_table(spark, data_dir, "env_readings").select("source_file", "pos", "lat", "lon")
     hits = assign_sites(env, read_table(spark, data_dir, "sites"), tolerance)
-    return hits.select("source_file", "pos", "site_id").dropDuplicates()
+    return hits.select("source_file", "pos", "site_id").distinct()
 
 
 def clean_environment_readings(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
@@ -84,7 +84,7 @@ def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: st
     run = Run(spark, "environment_hourly_all_sites", data_dir, out_dir)
     cand = _candidates(run.spark, data_dir, tolerance, slice_files_only=True)
     run.materialise(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
-                    .dropDuplicates(), "quarantine")
+                    .distinct(), "quarantine")
     files = run.table("env_files")
     run.report(missing_slices(slice_manifest(files, first_day, last_day), files), "missing_slices")
     hourly = merge_file_means(file_hour_means(clean_environment(cand)))
@@ -137,7 +137,7 @@ def site_readings(env_readings: DataFrame, lat: float, lon: float, tolerance: fl
                & F.col("parameter").isin(list(parameters))
                & F.col("timestamp").isNotNull() & F.col("value").isNotNull())
         .select("source_file", "pos", "parameter", "timestamp", "value")
-        .dropDuplicates(["source_file", "pos"])
+        .transform(drop_copies)
         .withColumn("datetime", iso_timestamp("timestamp"))
         .withColumn("number", number_value("value"))
         .withColumn("is_number", is_number("value"))
@@ -203,7 +203,7 @@ def environment_hourly(spark: SparkSession, data_dir: str, site_id: int = WATCHE
 def device_site_assignment(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Per device: readings, located readings, readings in any site box, and the sites hit."""
     readings = (read_table(spark, data_dir, "env_readings").where(F.col("device").isNotNull())
-                .select("source_file", "pos", "device", "lat", "lon").dropDuplicates(["source_file", "pos"]))
+                .select("source_file", "pos", "device", "lat", "lon").transform(drop_copies))
     counts = readings.groupBy("device").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"))

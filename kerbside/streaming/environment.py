@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.cleaning import clean_environment
+from kerbside.operators.cleaning import clean_environment, drop_copies
 from kerbside.operators.geo import assign_sites
 from kerbside.presets import ALLOWED_PARAMETERS, BOX_TOLERANCE
 from kerbside.functions import is_number, iso_timestamp, number_value
@@ -135,7 +135,7 @@ def streaming_environment_watermarked(spark: SparkSession, data_dir: str, state_
 
 
 def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                   files_per_batch: int = 8, max_batches: int | None = None,
+                                   files_per_batch: int = 32, max_batches: int | None = None,
                                    tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Keep the all-site hourly table current as slice files arrive (received_at order).
 
@@ -158,7 +158,7 @@ def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir
         if not names:
             break
         batch_id = 0 if processed is None else (processed.agg(F.max("v")).first()[0] + 1)
-        rows = _prefilter(env.where(F.col("source_file").isin(names))).dropDuplicates(["source_file", "pos"])
+        rows = drop_copies(_prefilter(env.where(F.col("source_file").isin(names))))
         cand = _typed(rows, sites, tolerance)
         write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp").distinct(),
                       f"{folder}/quarantine", batch_id)
