@@ -89,9 +89,13 @@ def traffic_file_start(source_file):
 
 
 def counted_traffic(traffic_readings: DataFrame, vehicle_type: str = VEHICLE_TYPE,
-                    locations=None) -> DataFrame:
+                    locations=None, drop_landed_copies: bool = True) -> DataFrame:
     """Rows that may touch a counter state before the counter is checked: vehicle class and
-    complete key fields (and, when given, one of ``locations``), one per (source_file, pos)."""
+    complete key fields (and, when given, one of ``locations``), one per (source_file, pos).
+
+    Hourly sums do not need the copies removed (see ``kerbside.operators.counters``), so
+    ``drop_landed_copies=False`` saves that shuffle where only hourly totals are wanted.
+    """
     cond = (
         (F.col("type") == F.lit(vehicle_type)) & F.col("locationName").isNotNull()
         & F.col("zoneId").isNotNull() & F.col("timestamp").isNotNull() & F.col("counter").isNotNull()
@@ -101,7 +105,7 @@ def counted_traffic(traffic_readings: DataFrame, vehicle_type: str = VEHICLE_TYP
     return (
         traffic_readings.where(cond)
         .select("source_file", "pos", "locationName", "zoneId", "timestamp", "counter", "avgSpeed")
-        .transform(drop_copies)
+        .transform(drop_copies if drop_landed_copies else (lambda df: df))
     )
 
 

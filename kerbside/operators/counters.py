@@ -5,6 +5,10 @@ date of the file, file, array position). A plain ``lag`` over one window per zon
 all readings of a busy zone into one task, so positions are cut into chunks: ``lag`` runs
 inside each chunk, and a chunk's first reading takes the last counter of the zone's previous
 chunk from a small per-chunk table.
+
+A landed copy of a reading sorts next to the original (same file and position) and gets
+delta 0, so hourly sums are the same with or without copies; the per-chunk last counter is
+unaffected by copies too, so it is aggregated straight from the input with map-side combining.
 """
 
 from __future__ import annotations
@@ -41,8 +45,8 @@ def counter_deltas(rows: DataFrame, keys=KEYS, order=ORDER, seed: DataFrame | No
     chunk_cols = keys + order + ["_chunk"]
     r = with_seed(rows, seed, keys).withColumn("_chunk", F.floor(F.col("pos") / F.lit(chunk_rows)))
     inner = Window.partitionBy(*chunk_cols).orderBy("pos")
-    r = r.withColumn("_prev_in", F.lag("counter").over(inner))
     chunk_last = r.groupBy(*chunk_cols).agg(F.max_by("counter", "pos").alias("_last"))
+    r = r.withColumn("_prev_in", F.lag("counter").over(inner))
     across = Window.partitionBy(*keys).orderBy(*order, "_chunk")
     chunk_prev = chunk_last.select(*chunk_cols, F.lag("_last").over(across).alias("_prev_chunk"))
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))

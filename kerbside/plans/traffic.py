@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.errors import DataQualityError
 from kerbside.functions import is_counter, is_number, iso_timestamp
 from kerbside.operators.cleaning import (
-    TRAFFIC_DELTA_CTES_SQL, clean_traffic, counted_traffic, hourly_traffic_sql, sql_list,
+    TRAFFIC_DELTA_CTES_SQL, clean_traffic, counted_traffic, drop_copies, hourly_traffic_sql, sql_list,
 )
 from kerbside.operators.counters import counter_deltas
 from kerbside.operators.grid import densify, hour_grid, window_bounds
@@ -58,13 +58,13 @@ def watched_hourly_traffic(spark: SparkSession, data_dir: str, locations=WATCHED
                            chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
     """Cars and weighted speed per hour summed over the watched junctions, all files, unrounded."""
     traffic = read_table(spark, data_dir, "traffic_readings")
-    clean = clean_traffic(counted_traffic(traffic, locations=locations))
+    clean = clean_traffic(counted_traffic(traffic, locations=locations, drop_landed_copies=False))
     return hourly_traffic(counter_deltas(clean, chunk_rows=chunk_rows), rounded=False).select(*TRAFFIC_COLUMNS)
 
 
 def all_locations_hourly(spark: SparkSession, data_dir: str, chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
     """Hourly cars and weighted speed (6 places) per location over all files, state across files."""
-    clean = clean_traffic(counted_traffic(read_table(spark, data_dir, "traffic_readings")))
+    clean = clean_traffic(counted_traffic(read_table(spark, data_dir, "traffic_readings"), drop_landed_copies=False))
     return hourly_traffic(counter_deltas(clean, chunk_rows=chunk_rows), keys=("locationName",)).select(
         "locationName", *TRAFFIC_COLUMNS)
 
@@ -77,8 +77,8 @@ def traffic_hourly_all_locations(spark: SparkSession, data_dir: str, out_dir: st
     ``quarantine``; the hourly table is written partitioned by day.
     """
     run = Run(spark, "traffic_hourly_all_locations", data_dir, out_dir)
-    clean = clean_traffic(counted_traffic(run.table("traffic_readings")))
-    run.materialise(clean.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp"),
+    clean = clean_traffic(counted_traffic(run.table("traffic_readings"), drop_landed_copies=False))
+    run.materialise(drop_copies(clean.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")),
                     "quarantine")
     hourly = hourly_traffic(counter_deltas(clean, chunk_rows=chunk_rows), keys=("locationName",))
     out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
@@ -95,8 +95,9 @@ def traffic_hourly_dense(spark: SparkSession, data_dir: str, week_start: dt.date
     """
     run = Run(spark, "traffic_hourly_dense", data_dir, out_dir)
     clean = clean_traffic(counted_traffic(week_files(run.table("traffic_readings"), week_start, week_end),
-                                          locations=locations))
-    fail_if_any(clean.where(F.col("datetime").isNull()), "invalid timestamp on counted rows", "timestamp")
+                                          locations=locations, drop_landed_copies=False))
+    fail_if_any(drop_copies(clean.where(F.col("datetime").isNull())), "invalid timestamp on counted rows",
+                "timestamp")
     hourly = hourly_traffic(counter_deltas(clean, chunk_rows=chunk_rows))
     dense = densify(hourly, hour_grid(run.spark, week_start, week_end), defaults={"traffic_pkw_total": 0})
     dense = run.materialise(dense.select(*TRAFFIC_COLUMNS), "hourly")

@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Layout version of stable state folders; a new layout never resumes state of an older one.
+STATE_LAYOUT = "v2"
+
 # Settings every job assumes. A zone-less clock needs a fixed session zone: hour
 # truncation and date parts of TIMESTAMP_NTZ values must not move with daylight saving.
 REQUIRED_CONF = {
@@ -53,4 +56,4 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None
     if out_dir:
         return out_dir.rstrip("/")
     base = f"{checkpoint_root(spark)}/kerbside/{job}/{dataset_key(data_dir)}"
-    return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
+    return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else f"{base}/state-{STATE_LAYOUT}"

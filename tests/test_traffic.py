@@ -36,8 +36,8 @@ def fixture_rows(spark, rows=FIXTURE, day="2025-12-06"):
     return spark.createDataFrame(data, SCHEMA)
 
 
-def hourly(spark, rows, chunk_rows=1 << 20):
-    clean = clean_traffic(counted_traffic(rows, locations=WATCHED_LOCATIONS))
+def hourly(spark, rows, chunk_rows=1 << 20, drop_landed_copies=True):
+    clean = clean_traffic(counted_traffic(rows, locations=WATCHED_LOCATIONS, drop_landed_copies=drop_landed_copies))
     out = hourly_traffic(counter_deltas(clean, chunk_rows=chunk_rows)).orderBy("datetime").collect()
     return [(r.datetime.hour, r.traffic_pkw_total, r.traffic_pkw_avg_speed) for r in out]
 
@@ -64,6 +64,13 @@ def test_duplicate_rows_count_once(spark):
     assert hourly(spark, rows.unionByName(rows)) == hourly(spark, rows)
 
 
+@pytest.mark.parametrize("chunk_rows", [1 << 20, 2])
+def test_copies_need_no_removal_for_hourly_sums(spark, chunk_rows):
+    rows = fixture_rows(spark)
+    doubled = rows.unionByName(rows).unionByName(rows.where(F.col("pos") % 3 == 0))
+    assert hourly(spark, doubled, chunk_rows, drop_landed_copies=False) == hourly(spark, rows)
+
+
 def test_chunked_state_matches_one_window(spark):
     rng = random.Random(7)
     data = []
