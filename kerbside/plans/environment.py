@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,13 +83,18 @@ def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: st
     partitioned by day.
     """
     run = Run(spark, "environment_hourly_all_sites", data_dir, out_dir)
-    cand = _candidates(run.spark, data_dir, tolerance, slice_files_only=True)
-    run.materialise(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
-                    .distinct(), "quarantine")
-    files = run.table("env_files")
-    run.report(missing_slices(slice_manifest(files, first_day, last_day), files), "missing_slices")
-    hourly = merge_file_means(file_hour_means(clean_environment(cand)))
-    out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
+    # Both outputs read the de-duplicated candidates; keep them once instead of scanning twice.
+    # A lost executor's blocks are recomputed from the lineage.
+    cand = _candidates(run.spark, data_dir, tolerance, slice_files_only=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run.materialise(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
+                        .distinct(), "quarantine")
+        files = run.table("env_files")
+        run.report(missing_slices(slice_manifest(files, first_day, last_day), files), "missing_slices")
+        hourly = merge_file_means(file_hour_means(clean_environment(cand)))
+        out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
+    finally:
+        cand.unpersist()
     return out.select("site_id", "datetime", "parameter", "value")
 
 
@@ -260,3 +266,24 @@ b AS (SELECT device, count(DISTINCT (source_file, pos)) AS in_box, list_sort(lis
       FROM hits GROUP BY device)
 SELECT c.device, readings, located, coalesce(in_box, 0) AS in_box, coalesce(sites, []::BIGINT[]) AS sites
 FROM c LEFT JOIN b USING (device)"""
+
+
+def hourly_reading_completeness(spark: SparkSession, data_dir: str, expected_per_hour: int = 360) -> DataFrame:
+    """Share of the expected ten-second readings behind each site's hourly value.
+
+    Per (site, hour, parameter) of the clean readings from all slice files: readings counts the
+    distinct kept readings (NaN included), files the slice files they came from, and
+    completeness = readings / ``expected_per_hour`` (360 for a 10-second interval), so sparse
+    hours can be told from full ones before their means are used.
+    """
+    clean = clean_environment(_candidates(spark, data_dir, slice_files_only=True))
+    return (clean.groupBy("site_id", F.col("hour").alias("datetime"), "parameter")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct("source_file").alias("files"))
+            .withColumn("completeness", F.col("readings") / F.lit(float(expected_per_hour))))
+
+
+HOURLY_READING_COMPLETENESS_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL.replace(
+    "FROM env_readings", f"FROM (SELECT * FROM env_readings WHERE {SLICE_FILE_SQL})", 1)}
+SELECT site_id, hour AS datetime, parameter, count(*) AS readings, count(DISTINCT source_file) AS files,
+       count(*) / 360.0 AS completeness
+FROM clean GROUP BY site_id, hour, parameter"""
