@@ -30,7 +30,13 @@ class Run:
         return f"{self.folder}/{name}"
 
     def materialise(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Write ``df`` as Parquet below the run folder and read it back (cuts the lineage)."""
+        """Write ``df`` as Parquet below the run folder and read it back (cuts the lineage).
+
+        With ``partition_by`` the rows of a partition value are brought together first, so each
+        folder holds one file instead of one per task.
+        """
+        if partition_by:
+            df = df.repartition(*partition_by)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -34,13 +34,17 @@ def state_before(spark: SparkSession, path: str, version: int, column: str = "v"
 
 def write_version(df: DataFrame, path: str, version: int, column: str = "v", partition_by=()) -> None:
     """Write one version, replacing an earlier attempt at the same version only."""
-    (df.withColumn(column, F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column, *partition_by).parquet(path))
+    out = df.withColumn(column, F.lit(version))
+    if partition_by:
+        out = out.repartition(*partition_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column, *partition_by).parquet(path))
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace the ``day`` partitions present in ``df`` and keep all others (an upsert by day)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
