@@ -7,6 +7,7 @@ day, as the plain mean of the non-NaN per-file means, and its day partition rewr
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +84,15 @@ def streaming_environment_hourly(spark: SparkSession, data_dir: str, state_dir:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        cand = _typed(batch, sites, tolerance)
-        write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp").distinct(),
-                      f"{folder}/quarantine", batch_id)
-        partials = file_partials(clean_environment(cand))
-        write_version(partials, f"{folder}/partials", batch_id, partition_by=("day",))
+        # Two outputs read the batch; keep it once so the stateful de-duplication runs once.
+        cand = _typed(batch, sites, tolerance).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
+                          .distinct(), f"{folder}/quarantine", batch_id)
+            write_version(file_partials(clean_environment(cand)), f"{folder}/partials", batch_id,
+                          partition_by=("day",))
+        finally:
+            cand.unpersist()
         days = [r["day"] for r in s.read.parquet(f"{folder}/partials").where(F.col("v") == batch_id)
                 .select("day").distinct().collect()]
         _refresh(s, folder, days)
@@ -159,10 +164,14 @@ def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir
             break
         batch_id = 0 if processed is None else (processed.agg(F.max("v")).first()[0] + 1)
         rows = drop_copies(_prefilter(env.where(F.col("source_file").isin(names))))
-        cand = _typed(rows, sites, tolerance)
-        write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp").distinct(),
-                      f"{folder}/quarantine", batch_id)
-        write_version(file_partials(clean_environment(cand)), f"{folder}/partials", batch_id, partition_by=("day",))
+        cand = _typed(rows, sites, tolerance).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
+                          .distinct(), f"{folder}/quarantine", batch_id)
+            write_version(file_partials(clean_environment(cand)), f"{folder}/partials", batch_id,
+                          partition_by=("day",))
+        finally:
+            cand.unpersist()
         days = [r["day"] for r in spark.read.parquet(f"{folder}/partials").where(F.col("v") == batch_id)
                 .select("day").distinct().collect()]
         _refresh(spark, folder, days)

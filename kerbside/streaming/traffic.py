@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,15 +73,19 @@ def process_traffic_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     if marks is not None:
         clean = (clean.join(marks, "source_file", "left")
                  .where(F.col("pos") > F.coalesce(F.col("max_pos"), F.lit(-1))).drop("max_pos"))
-    zones = state_before(spark, f"{folder}/state/zones", batch_id)
-    deltas = counter_deltas(clean, seed=zones, chunk_rows=chunk_rows)
-    partials = hourly_partials(deltas)
-    write_version(partials, f"{folder}/partials", batch_id, partition_by=("day",))
-    write_version(last_counters(clean, seed=zones), f"{folder}/state/zones", batch_id)
-    new_marks = clean.groupBy("source_file").agg(F.max("pos").alias("max_pos"))
-    if marks is not None:
-        new_marks = new_marks.unionByName(marks).groupBy("source_file").agg(F.max("max_pos").alias("max_pos"))
-    write_version(new_marks, f"{folder}/state/files", batch_id)
+    # Three outputs read the batch's clean rows; keep them once for this batch.
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        zones = state_before(spark, f"{folder}/state/zones", batch_id)
+        deltas = counter_deltas(clean, seed=zones, chunk_rows=chunk_rows)
+        write_version(hourly_partials(deltas), f"{folder}/partials", batch_id, partition_by=("day",))
+        write_version(last_counters(clean, seed=zones), f"{folder}/state/zones", batch_id)
+        new_marks = clean.groupBy("source_file").agg(F.max("pos").alias("max_pos"))
+        if marks is not None:
+            new_marks = new_marks.unionByName(marks).groupBy("source_file").agg(F.max("max_pos").alias("max_pos"))
+        write_version(new_marks, f"{folder}/state/files", batch_id)
+    finally:
+        clean.unpersist()
     _refresh_days(spark, folder, spark.read.parquet(f"{folder}/partials").where(F.col("v") == batch_id))
 
 
