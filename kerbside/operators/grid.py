@@ -33,9 +33,14 @@ def hour_grid(spark: SparkSession, first_day: dt.date, last_day: dt.date) -> Dat
 
 
 def entity_grid(entities: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Every entity row times every hour of the window, generated per row (no join)."""
+    """Every entity row times every hour of the window, generated per row (no join).
+
+    The entity table is small but its hours are not (sites x hours of a year), so entities are
+    spread over the shuffle partitions first and the hours are generated in parallel.
+    """
     start, end = window_bounds(first_day, last_day)
-    return entities.select("*", F.explode(hour_sequence(ntz(start), ntz(end))).alias("datetime"))
+    spread = entities.repartition(*entities.columns)
+    return spread.select("*", F.explode(hour_sequence(ntz(start), ntz(end))).alias("datetime"))
 
 
 def densify(frame: DataFrame, grid: DataFrame, keys=("datetime",), defaults: dict | None = None) -> DataFrame:

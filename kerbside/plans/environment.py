@@ -23,7 +23,8 @@ from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
 from kerbside.operators.grid import densify, entity_grid, hour_grid, window_bounds
 from kerbside.operators.hourly import file_hour_means, merge_file_means, pivot_long, wide_from_file_means
 from kerbside.operators.joins import bounded_broadcast
-from kerbside.operators.quality import check_hourly_frame, frame_summary, null_profile, raise_on_failures
+from kerbside.operators.columns import conform_columns
+from kerbside.operators.quality import check_hourly_frame, check_loaded, frame_summary, null_profile, raise_on_failures
 from kerbside.plans.common import Run, fail_if_any
 from kerbside.presets import (
     ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PERIOD_END, PERIOD_START, SLICES, WATCHED_SITE_ID,
@@ -34,6 +35,7 @@ from kerbside.sources.manifest import SLICE_FILE_PATTERN, missing_slices, slice_
 from kerbside.sources.tables import read_table
 
 HOURLY_COLUMNS = ("datetime", *MEASURES)
+HOURLY_TYPES = {"datetime": "timestamp_ntz", **{m: "double" for m in MEASURES}}
 
 
 def _candidates(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
@@ -190,11 +192,12 @@ def environment_hourly(spark: SparkSession, data_dir: str, site_id: int = WATCHE
     kept = run.materialise(site_readings(env, lat, lon, tolerance, parameters), "kept")
     fail_if_any(kept.where(F.col("datetime").isNull()), "invalid timestamp on kept readings", "timestamp")
     clean = typed_site_readings(kept)
-    if clean.limit(1).count() == 0:
+    loaded = check_loaded(clean, ["source_file", "parameter", "hour", "value"])
+    if not all(r["ok"] for r in loaded.collect()):
         raise DataQualityError(f"no reading kept for site {site_id} in {week_start}..{week_end}")
     wide = wide_from_file_means(file_hour_means(clean, keys=()), keys=())
-    dense = densify(wide, hour_grid(run.spark, week_start, week_end)).select(*HOURLY_COLUMNS)
-    dense = run.materialise(dense, "hourly")
+    dense = densify(wide, hour_grid(run.spark, week_start, week_end))
+    dense = run.materialise(conform_columns(dense, HOURLY_TYPES), "hourly")
     start, end = window_bounds(week_start, week_end)
     raise_on_failures(check_hourly_frame(dense, start, end, rows=((week_end - week_start).days + 1) * 24),
                       "environment_hourly")

@@ -96,3 +96,24 @@ def test_pair_rules(spark):
     assert c == {"ok": None, "dup": "joined_grid", "short": "last_hour"}
     assert s == {"ok": None, "dup": "duplicate_key", "short": "last_hour"}
     assert joined.where(F.col("tag") == "ok").count() == 168 and joined.where(F.col("tag") != "ok").count() == 0
+
+
+def test_conform_and_union(spark):
+    from kerbside.operators.columns import conform_columns, union_slices
+
+    a = spark.createDataFrame([(1, 2.0)], "x int, extra double")
+    b = spark.createDataFrame([(3,)], "x int")
+    u = union_slices([a, b, a])
+    assert u.count() == 3 and u.columns == ["x", "extra"]
+    c = conform_columns(u, {"y": "double", "x": "int"})
+    assert c.columns == ["y", "x", "extra"] and c.schema["y"].dataType.simpleString() == "double"
+
+
+def test_densify_is_idempotent(spark):
+    from kerbside.operators.grid import densify, hour_grid
+
+    grid = hour_grid(spark, dt.date(2025, 9, 8), dt.date(2025, 9, 8))
+    frame = spark.createDataFrame([(HOURS[3], 1.0), (HOURS[30], 2.0)], "datetime timestamp_ntz, v double")
+    once = densify(frame, grid)
+    twice = densify(once, grid)
+    assert sorted(once.collect()) == sorted(twice.collect()) and once.count() == 24
