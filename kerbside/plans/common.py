@@ -32,12 +32,14 @@ class Run:
     def materialise(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         """Write ``df`` as Parquet below the run folder and read it back (cuts the lineage).
 
+        Run folders are new for every run; an existing path is an error, never overwritten.
+
         With ``partition_by`` the rows of a partition value are brought together first, so each
         folder holds one file instead of one per task.
         """
         if partition_by:
             df = df.repartition(*partition_by)
-        w = df.write.mode("overwrite")
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))

@@ -18,7 +18,7 @@ from kerbside.functions import is_number, iso_timestamp, number_value
 from kerbside.session import configure, job_folder
 from kerbside.sources.manifest import SLICE_FILE_PATTERN
 from kerbside.sources.tables import read_table
-from kerbside.streaming.state import overwrite_days, read_optional, stream_source, write_version
+from kerbside.streaming.state import latest_days, read_optional, read_versions, stream_source, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RESULT_SCHEMA = "site_id bigint, datetime timestamp_ntz, parameter string, value double"
@@ -52,14 +52,17 @@ def finish_hours(partials: DataFrame) -> DataFrame:
             .agg(F.avg(F.when(~F.isnan("mean"), F.col("mean"))).alias("value")))
 
 
-def _refresh(spark: SparkSession, folder: str, touched_days: list) -> None:
-    if touched_days:
-        partials = spark.read.parquet(f"{folder}/partials").where(F.col("day").isin(touched_days))
-        overwrite_days(finish_hours(partials), f"{folder}/hourly")
+def _refresh(spark: SparkSession, folder: str, version: int) -> None:
+    """Rewrite, as version ``version``, every day the partials of that version touch."""
+    partials = read_versions(spark, f"{folder}/partials")
+    days = [r["day"] for r in partials.where(F.col("v") == version).select("day").distinct().collect()]
+    if days:
+        hours = finish_hours(partials.where(F.col("day").isin(days)).drop("v"))
+        write_version(hours, f"{folder}/hourly", version, partition_by=("day",))
 
 
 def _result(spark: SparkSession, folder: str) -> DataFrame:
-    table = read_optional(spark, f"{folder}/hourly")
+    table = latest_days(spark, f"{folder}/hourly")
     if table is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return table.select("site_id", "datetime", "parameter", "value")
@@ -93,9 +96,7 @@ def streaming_environment_hourly(spark: SparkSession, data_dir: str, state_dir:
                           partition_by=("day",))
         finally:
             cand.unpersist()
-        days = [r["day"] for r in s.read.parquet(f"{folder}/partials").where(F.col("v") == batch_id)
-                .select("day").distinct().collect()]
-        _refresh(s, folder, days)
+        _refresh(s, folder, batch_id)
 
     query = (unique.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
@@ -157,7 +158,7 @@ def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir
     sites = read_table(spark, data_dir, "sites")
     done = 0
     while max_batches is None or done < max_batches:
-        processed = read_optional(spark, f"{folder}/processed")
+        processed = read_versions(spark, f"{folder}/processed")
         pending = files if processed is None else files.join(processed.select("file_name"), "file_name", "left_anti")
         names = [r["file_name"] for r in pending.orderBy("received_at", "file_name").limit(files_per_batch).collect()]
         if not names:
@@ -172,9 +173,7 @@ def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir
                           partition_by=("day",))
         finally:
             cand.unpersist()
-        days = [r["day"] for r in spark.read.parquet(f"{folder}/partials").where(F.col("v") == batch_id)
-                .select("day").distinct().collect()]
-        _refresh(spark, folder, days)
+        _refresh(spark, folder, batch_id)
         write_version(spark.createDataFrame([(n,) for n in names], "file_name string"), f"{folder}/processed", batch_id)
         done += 1
     return _result(spark, folder)

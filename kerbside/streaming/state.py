@@ -1,14 +1,25 @@
-"""Versioned state tables below a job folder: version ``v`` holds the state after batch ``v``."""
+"""Append-only versioned tables below a job folder, for state and upserted results.
+
+Nothing is ever deleted. A write appends one attempt of a version (``v``) in its own folder,
+then appends a commit row naming it; readers use the last committed attempt of each version.
+An attempt that failed half-way has no commit row and is ignored, and a replayed batch simply
+commits a newer attempt. Hourly results are upserted by day: a batch writes the days it
+touched as a new version, and readers take each day from its latest version.
+"""
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources.tables import read_table
 
+COMMITS = "_commits"
+
 
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
@@ -20,9 +31,31 @@ def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def write_version(df: DataFrame, path: str, version: int, column: str = "v", partition_by=()) -> None:
+    """Append one attempt of ``version`` and commit it once its data is complete."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    out = df.withColumn(column, F.lit(version)).withColumn("attempt", F.lit(attempt))
+    if partition_by:
+        out = out.repartition(*partition_by)
+    out.write.mode("append").partitionBy(column, "attempt", *partition_by).parquet(path)
+    spark = df.sparkSession
+    (spark.createDataFrame([(version, attempt)], f"{column} bigint, attempt string")
+     .write.mode("append").parquet(f"{path}/{COMMITS}"))
+
+
+def read_versions(spark: SparkSession, path: str, column: str = "v") -> DataFrame | None:
+    """Rows of every version's last committed attempt (None when nothing is committed)."""
+    commits = read_optional(spark, f"{path}/{COMMITS}")
+    data = read_optional(spark, path)
+    if commits is None or data is None:
+        return None
+    latest = commits.groupBy(column).agg(F.max("attempt").alias("attempt"))
+    return data.join(latest, [column, "attempt"], "left_semi").drop("attempt")
+
+
 def state_before(spark: SparkSession, path: str, version: int, column: str = "v") -> DataFrame | None:
-    """The latest state version strictly below ``version`` (None when there is none)."""
-    table = read_optional(spark, path)
+    """The latest committed state version strictly below ``version`` (None when there is none)."""
+    table = read_versions(spark, path, column)
     if table is None:
         return None
     earlier = table.where(F.col(column) < version)
@@ -32,19 +65,13 @@ def state_before(spark: SparkSession, path: str, version: int, column: str = "v"
     return earlier.where(F.col(column) == latest).drop(column)
 
 
-def write_version(df: DataFrame, path: str, version: int, column: str = "v", partition_by=()) -> None:
-    """Write one version, replacing an earlier attempt at the same version only."""
-    out = df.withColumn(column, F.lit(version))
-    if partition_by:
-        out = out.repartition(*partition_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column, *partition_by).parquet(path))
-
-
-def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the ``day`` partitions present in ``df`` and keep all others (an upsert by day)."""
-    (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def latest_days(spark: SparkSession, path: str, column: str = "v") -> DataFrame | None:
+    """An upserted table: each ``day`` from the latest committed version that wrote it."""
+    table = read_versions(spark, path, column)
+    if table is None:
+        return None
+    newest = table.groupBy("day").agg(F.max(column).alias(column))
+    return table.join(newest, ["day", column], "left_semi").drop(column)
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:

@@ -20,7 +20,7 @@ from kerbside.operators.counters import counter_deltas, last_counters
 from kerbside.presets import COUNTER_CHUNK_ROWS
 from kerbside.session import configure, job_folder
 from kerbside.sources.tables import read_table
-from kerbside.streaming.state import overwrite_days, read_optional, state_before, stream_source, write_version
+from kerbside.streaming.state import latest_days, read_versions, state_before, stream_source, write_version
 
 KEYS = ("locationName", "zoneId")
 
@@ -44,17 +44,18 @@ def finish_hourly(partials: DataFrame) -> DataFrame:
                     round_half_even(F.when(~F.isnan(speed), speed), 6).alias("traffic_pkw_avg_speed"), "day")
 
 
-def _refresh_days(spark: SparkSession, folder: str, touched: DataFrame) -> None:
-    days = [r["day"] for r in touched.select("day").distinct().collect()]
-    if not days:
-        return
-    partials = spark.read.parquet(f"{folder}/partials").where(F.col("day").isin(days))
-    overwrite_days(finish_hourly(partials), f"{folder}/hourly")
+def _refresh_days(spark: SparkSession, folder: str, version: int) -> None:
+    """Rewrite, as version ``version``, every day the partials of that version touch."""
+    partials = read_versions(spark, f"{folder}/partials")
+    days = [r["day"] for r in partials.where(F.col("v") == version).select("day").distinct().collect()]
+    if days:
+        hours = finish_hourly(partials.where(F.col("day").isin(days)).drop("v"))
+        write_version(hours, f"{folder}/hourly", version, partition_by=("day",))
 
 
 def _result(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["locationName", "datetime", "traffic_pkw_total", "traffic_pkw_avg_speed"]
-    table = read_optional(spark, f"{folder}/hourly")
+    table = latest_days(spark, f"{folder}/hourly")
     if table is None:
         return spark.createDataFrame([], "locationName string, datetime timestamp_ntz, "
                                          "traffic_pkw_total bigint, traffic_pkw_avg_speed double")
@@ -86,7 +87,7 @@ def process_traffic_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
         write_version(new_marks, f"{folder}/state/files", batch_id)
     finally:
         clean.unpersist()
-    _refresh_days(spark, folder, spark.read.parquet(f"{folder}/partials").where(F.col("v") == batch_id))
+    _refresh_days(spark, folder, batch_id)
 
 
 def streaming_traffic_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -132,7 +133,7 @@ def traffic_counter_state_carryover(spark: SparkSession, data_dir: str, state_di
     folder = state_dir or job_folder(spark, "traffic_counter_state_carryover", data_dir, fresh=False)
     traffic = read_table(spark, data_dir, "traffic_readings")
     all_weeks = traffic_weeks(traffic)
-    done = read_optional(spark, f"{folder}/done")
+    done = read_versions(spark, f"{folder}/done")
     finished = set() if done is None else {r["v"] for r in done.select("v").distinct().collect()}
     for week in weeks or all_weeks:
         key = int(week.strftime("%Y%m%d"))
@@ -144,6 +145,6 @@ def traffic_counter_state_carryover(spark: SparkSession, data_dir: str, state_di
         write_version(hourly_partials(counter_deltas(clean, seed=zones, chunk_rows=chunk_rows)),
                       f"{folder}/partials", key, partition_by=("day",))
         write_version(last_counters(clean, seed=zones), f"{folder}/state", key)
-        _refresh_days(spark, folder, spark.read.parquet(f"{folder}/partials").where(F.col("v") == key))
+        _refresh_days(spark, folder, key)
         write_version(spark.range(1).select(F.lit(week.isoformat()).alias("week")), f"{folder}/done", key)
     return _result(spark, folder)
