@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
 from kerbside.plans.environment import environment_hourly
@@ -94,3 +95,37 @@ def test_no_kept_reading_fails(spark, scratch):
     write_tables(spark, scratch, [r for r in READINGS if r[3] == "NO2_PT1H"])
     with pytest.raises(DataQualityError, match="no reading"):
         run(spark, scratch)
+
+
+def test_week_from_json_files_on_disk(spark, scratch):
+    import json
+    import os
+
+    from kerbside.errors import DataQualityError
+    from kerbside.sources.files import land_envelope_files, list_delivered_files
+
+    raw = f"{scratch}/raw"
+    by_file = {}
+    for s, lat, lon, p, t, v in READINGS:
+        by_file.setdefault(name(DAYS[0], s), []).append(
+            {"lat": lat, "lon": lon, "parameter": p, "timestamp": f"2025-12-06T{t}Z", "value": v})
+    for d in DAYS:
+        for s in SLICES:
+            path = f"{raw}/{name(d, s)}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8") as fh:
+                json.dump({"sensordata": by_file.get(name(d, s), [])}, fh)
+    data = f"{scratch}/landed"
+    spark.createDataFrame([SITE], "site_id bigint, site_name string, lat double, lon double, district string") \
+        .write.parquet(f"{data}/sites.parquet")
+    list_delivered_files(spark, raw).write.parquet(f"{data}/env_files.parquet")
+    records = land_envelope_files(spark, raw)
+    (records.select("source_file", "pos", "device", F.col("lat").cast("double"), F.col("lon").cast("double"),
+                    "parameter", "timestamp", "value").write.parquet(f"{data}/env_readings.parquet"))
+    rows = {r.datetime: r for r in run(spark, data).collect()}
+    assert rows[dt.datetime(2025, 12, 6, 0)].NO2 == 37.5 and rows[dt.datetime(2025, 12, 6, 2)].O3 == 4.0
+
+    with open(f"{raw}/gw/broken.json", "w", encoding="utf-8") as fh:
+        fh.write('{"sensordata": [{"lat": 1')  # made-up truncated delivery
+    with pytest.raises(DataQualityError, match="broken.json"):
+        land_envelope_files(spark, raw)
