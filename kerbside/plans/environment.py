@@ -21,7 +21,7 @@ from kerbside.operators.cleaning import (
 )
 from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
 from kerbside.operators.grid import densify, entity_grid, hour_grid, window_bounds
-from kerbside.operators.hourly import file_hour_means, merge_file_means, pivot_long, wide_from_file_means
+from kerbside.operators.hourly import file_hour_means, merge_file_means, wide_from_file_means
 from kerbside.operators.joins import bounded_broadcast
 from kerbside.operators.columns import conform_columns
 from kerbside.operators.quality import check_hourly_frame, check_loaded, frame_summary, null_profile, raise_on_failures
@@ -71,8 +71,8 @@ def hourly_mean_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_sites_hourly(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Long hourly table of every site from all slice files: (site_id, datetime, parameter, value)."""
-    clean = clean_environment(_candidates(spark, data_dir, tolerance, slice_files_only=True))
-    return merge_file_means(file_hour_means(clean)).select("site_id", "datetime", "parameter", "value")
+    return merge_file_means(_all_sites_file_means(spark, data_dir, tolerance)).select(
+        "site_id", "datetime", "parameter", "value")
 
 
 def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -100,16 +100,24 @@ def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: st
     return out.select("site_id", "datetime", "parameter", "value")
 
 
+def _all_sites_file_means(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
+    return file_hour_means(clean_environment(_candidates(spark, data_dir, tolerance, slice_files_only=True)))
+
+
 def pivot_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide hourly table: one row per (site, hour), one column per measure."""
-    return pivot_long(all_sites_hourly(spark, data_dir)).select("site_id", *HOURLY_COLUMNS)
+    """Wide hourly table: one row per (site, hour), one column per measure.
+
+    Equal to pivoting the long all-site table; the cross-file mean and the pivot run as one
+    aggregation over the per-file means.
+    """
+    return wide_from_file_means(_all_sites_file_means(spark, data_dir)).select("site_id", *HOURLY_COLUMNS)
 
 
 def densify_environment(spark: SparkSession, data_dir: str, first_day: dt.date = PERIOD_START,
                         last_day: dt.date = PERIOD_END) -> DataFrame:
     """Every site of ``sites`` on the complete hour grid of the period, gaps null."""
     grid = entity_grid(read_table(spark, data_dir, "sites").select("site_id"), first_day, last_day)
-    wide = pivot_long(all_sites_hourly(spark, data_dir))
+    wide = wide_from_file_means(_all_sites_file_means(spark, data_dir))
     return densify(wide, grid, keys=("site_id", "datetime")).select("site_id", *HOURLY_COLUMNS)
 
 
@@ -256,6 +264,12 @@ PIVOT_PARAMETERS_SQL = f"""WITH a AS ({ENVIRONMENT_HOURLY_ALL_SITES_SQL})
 SELECT site_id, datetime, {", ".join(f"max(CASE WHEN parameter = '{m}' THEN value END) AS {m}" for m in MEASURES)}
 FROM a GROUP BY site_id, datetime"""
 
+DENSIFY_ENVIRONMENT_SQL = f"""WITH p AS ({PIVOT_PARAMETERS_SQL}),
+grid AS (SELECT unnest(generate_series(TIMESTAMP '{PERIOD_START.isoformat()} 00:00:00',
+                                       TIMESTAMP '{PERIOD_END.isoformat()} 23:00:00', INTERVAL 1 HOUR)) AS datetime),
+sg AS (SELECT s.site_id, grid.datetime FROM sites s, grid)
+SELECT sg.site_id, sg.datetime, {", ".join(f"p.{m}" for m in MEASURES)} FROM sg LEFT JOIN p USING (site_id, datetime)"""
+
 SPLIT_HOURS_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL}, {_FILE_MEANS_SQL}
 SELECT site_id, hour, parameter, count(*) AS files, avg(CASE WHEN NOT isnan(mean) THEN mean END) AS value,
        sum(CASE WHEN NOT isnan(mean) THEN mean * readings END) / sum(CASE WHEN NOT isnan(mean) THEN readings END)
