@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,18 +84,17 @@ def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: st
     partitioned by day.
     """
     run = Run(spark, "environment_hourly_all_sites", data_dir, out_dir)
-    # Both outputs read the de-duplicated candidates; keep them once instead of scanning twice.
-    # A lost executor's blocks are recomputed from the lineage.
-    cand = _candidates(run.spark, data_dir, tolerance, slice_files_only=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run.materialise(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
-                        .distinct(), "quarantine")
-        files = run.table("env_files")
-        run.report(missing_slices(slice_manifest(files, first_day, last_day), files), "missing_slices")
-        hourly = merge_file_means(file_hour_means(clean_environment(cand)))
-        out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
-    finally:
-        cand.unpersist()
+    # Row filters commute with the site join and the copy removal, so the set-aside readings are
+    # found by filtering invalid timestamps first: a scan and a small join, not a second pass
+    # over every candidate.
+    env = run.table("env_readings").where(F.col("source_file").rlike(SLICE_FILE_PATTERN))
+    invalid = env.where(F.col("timestamp").isNotNull() & iso_timestamp("timestamp").isNull())
+    quarantine = environment_candidates(invalid, run.table("sites"), tolerance=tolerance)
+    run.materialise(quarantine.select("source_file", "pos", "timestamp").distinct(), "quarantine")
+    files = run.table("env_files")
+    run.report(missing_slices(slice_manifest(files, first_day, last_day), files), "missing_slices")
+    hourly = merge_file_means(_all_sites_file_means(run.spark, data_dir, tolerance))
+    out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
     return out.select("site_id", "datetime", "parameter", "value")
 
 

@@ -129,3 +129,17 @@ def test_week_from_json_files_on_disk(spark, scratch):
         fh.write('{"sensordata": [{"lat": 1')  # made-up truncated delivery
     with pytest.raises(DataQualityError, match="broken.json"):
         land_envelope_files(spark, raw)
+
+
+def test_all_sites_sets_aside_invalid_timestamps(spark, data_root, scratch):
+    import os
+
+    from kerbside.plans.environment import environment_hourly_all_sites, reading_quarantine
+    from kerbside.sources.manifest import SLICE_FILE_PATTERN
+
+    data = os.path.join(data_root, "sf0.01")
+    environment_hourly_all_sites(spark, data, out_dir=f"{scratch}/out")
+    got = {tuple(r) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    want = {(r.source_file, r.pos, r.timestamp) for r in reading_quarantine(spark, data)
+            .where((F.col("reason") == "invalid_timestamp") & F.col("source_file").rlike(SLICE_FILE_PATTERN)).collect()}
+    assert got == want and len(got) > 0
