@@ -326,3 +326,20 @@ TRAFFIC_WEEKDAY_PROFILE_SQL = f"""WITH j AS ({JOIN_HOURLY_SQL})
 SELECT CAST(isodow(datetime) AS INT) AS weekday, CAST(hour(datetime) AS INT) AS hour_of_day, count(*) AS weeks,
        avg(traffic_pkw_total) AS mean_cars, min(traffic_pkw_total) AS min_cars, max(traffic_pkw_total) AS max_cars
 FROM j GROUP BY ALL"""
+
+_MEASURES_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS parameter, CAST(traffic_pkw_total AS DOUBLE) AS x, {m} AS y FROM j WHERE {m} IS NOT NULL"
+    for m in MEASURES)
+
+TRAFFIC_POLLUTION_CORRELATION_SQL = f"""WITH j AS ({JOIN_HOURLY_SQL}), l AS ({_MEASURES_LONG_SQL})
+SELECT parameter, count(*) AS hours,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM l GROUP BY parameter"""
+
+NO2_TRAFFIC_REGRESSION_SQL = f"""WITH j AS ({JOIN_HOURLY_SQL}),
+l AS (SELECT CAST(traffic_pkw_total AS DOUBLE) AS x, NO2 AS y FROM j WHERE NO2 IS NOT NULL)
+SELECT count(*) AS hours,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
+FROM l"""

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
+from kerbside.functions.numbers import number_sql
+from kerbside.functions.timestamps import iso_timestamp_sql
 from kerbside.functions import floor_hour, is_number, iso_timestamp, number_value
 from kerbside.operators.cleaning import (
-    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, clean_environment, drop_copies, environment_candidates, quarantine_environment,
+    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, clean_environment, drop_copies, sql_list, environment_candidates, quarantine_environment,
     strip_suffix,
 )
 from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
@@ -302,3 +304,16 @@ HOURLY_READING_COMPLETENESS_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL.replace(
 SELECT site_id, hour AS datetime, parameter, count(*) AS readings, count(DISTINCT source_file) AS files,
        count(*) / 360.0 AS completeness
 FROM clean GROUP BY site_id, hour, parameter"""
+
+SLICE_COVERAGE_SQL = f"""WITH site AS (SELECT lat, lon FROM sites WHERE site_id = {WATCHED_SITE_ID}),
+m AS (SELECT g.gateway || '/sensordata_environment_' || strftime(t.d, '%Y-%m-%d') || '_' || s.slice || '.json' AS file_name
+      FROM (SELECT DISTINCT gateway FROM env_files) g,
+           generate_series(DATE '{PERIOD_START.isoformat()}', DATE '{PERIOD_END.isoformat()}', INTERVAL 1 DAY) t(d),
+           (VALUES ('00-08'), ('08-16'), ('16-00')) s(slice)),
+delivered AS (SELECT file_name FROM m WHERE file_name IN (SELECT file_name FROM env_files)),
+k AS (SELECT DISTINCT e.source_file, e.pos, e.timestamp, e.value FROM env_readings e, site s
+      WHERE e.parameter IN ({sql_list(ALLOWED_PARAMETERS)}) AND e.timestamp IS NOT NULL AND e.value IS NOT NULL
+        AND abs(e.lat - s.lat) <= {BOX_TOLERANCE} AND abs(e.lon - s.lon) <= {BOX_TOLERANCE}),
+h AS (SELECT source_file, count(DISTINCT date_trunc('hour', {iso_timestamp_sql('timestamp')})) AS hours FROM k
+      WHERE {iso_timestamp_sql('timestamp')} IS NOT NULL AND {number_sql('value')} IS NOT NULL GROUP BY source_file)
+SELECT d.file_name, CAST(coalesce(h.hours, 0) AS BIGINT) AS hours FROM delivered d LEFT JOIN h ON h.source_file = d.file_name"""

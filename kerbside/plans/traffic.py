@@ -169,3 +169,21 @@ watched AS (SELECT * FROM deltas WHERE locationName IN ({sql_list(WATCHED_LOCATI
 
 TRAFFIC_HOURLY_ALL_LOCATIONS_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL}
 {hourly_traffic_sql("deltas", keys="locationName")}"""
+
+
+def _week_cte(week_start: dt.date, week_end: dt.date) -> str:
+    """The delta CTEs restricted to one week's files and the watched junctions."""
+    name = rf"/sensordata_traffic_{week_start.isoformat()}_{week_end.isoformat()}\.json"
+    week = f"regexp_full_match(source_file, '[^/]+{name}') AND locationName IN ({sql_list(WATCHED_LOCATIONS)}) AND "
+    return TRAFFIC_DELTA_CTES_SQL.replace("WHERE type =", f"WHERE {week}type =", 1)
+
+
+TRAFFIC_HOURLY_DENSE_SQL = f"""WITH {_week_cte(WEEK_START, WEEK_END)},
+th AS ({hourly_traffic_sql("deltas")}),
+grid AS (SELECT unnest(generate_series(TIMESTAMP '{WEEK_START.isoformat()} 00:00:00',
+                                       TIMESTAMP '{WEEK_END.isoformat()} 23:00:00', INTERVAL 1 HOUR)) AS datetime)
+SELECT grid.datetime, coalesce(th.traffic_pkw_total, 0) AS traffic_pkw_total, th.traffic_pkw_avg_speed
+FROM grid LEFT JOIN th USING (datetime)"""
+
+TRAFFIC_HOURLY_SPARSE_SQL = f"""WITH {_week_cte(WEEK_START, WEEK_END)}
+{hourly_traffic_sql("deltas", rounded=False)}"""
