@@ -23,7 +23,6 @@ from kerbside.operators.cleaning import (
 from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
 from kerbside.operators.grid import densify, entity_grid, hour_grid, window_bounds
 from kerbside.operators.hourly import file_hour_means, merge_file_means, wide_from_file_means
-from kerbside.operators.joins import bounded_broadcast
 from kerbside.operators.columns import conform_columns
 from kerbside.operators.quality import check_hourly_frame, check_loaded, frame_summary, null_profile, raise_on_failures
 from kerbside.plans.common import Run, fail_if_any
@@ -195,8 +194,10 @@ def environment_hourly(spark: SparkSession, data_dir: str, site_id: int = WATCHE
     if missing:
         raise DataQualityError(f"{len(missing)} expected slice files are missing: {', '.join(missing)}", missing)
     lat, lon = site_centre(run.spark, data_dir, site_id)
-    names = bounded_broadcast(manifest.select(F.col("file_name").alias("source_file")))
-    env = run.table("env_readings").join(names, "source_file", "left_semi")
+    # The manifest is bounded (gateways x days x slices) and all its files exist, so its names
+    # go to the scan as an IN filter that Parquet can use to skip other files' row groups.
+    names = [r["file_name"] for r in manifest.select("file_name").collect()]
+    env = run.table("env_readings").where(F.col("source_file").isin(names))
     kept = run.materialise(site_readings(env, lat, lon, tolerance, parameters), "kept")
     fail_if_any(kept.where(F.col("datetime").isNull()), "invalid timestamp on kept readings", "timestamp")
     clean = typed_site_readings(kept)
