@@ -36,10 +36,10 @@ READINGS = [
 ]
 
 
-def write_tables(spark, folder, readings=READINGS, drop_file=None):
+def write_tables(spark, folder, readings=READINGS, drop_file=None, slices=SLICES):
     spark.createDataFrame([SITE], "site_id bigint, site_name string, lat double, lon double, district string") \
         .write.mode("overwrite").parquet(f"{folder}/sites.parquet")
-    files = [(name(d, s), "gw", d, s, 100, dt.datetime.combine(d, dt.time(23))) for d in DAYS for s in SLICES
+    files = [(name(d, s), "gw", d, s, 100, dt.datetime.combine(d, dt.time(23))) for d in DAYS for s in slices
              if name(d, s) != drop_file]
     spark.createDataFrame(files, "file_name string, gateway string, slice_date date, slice string, "
                                  "size_bytes bigint, received_at timestamp_ntz") \
@@ -143,3 +143,13 @@ def test_all_sites_sets_aside_invalid_timestamps(spark, data_root, scratch):
     want = {(r.source_file, r.pos, r.timestamp) for r in reading_quarantine(spark, data)
             .where((F.col("reason") == "invalid_timestamp") & F.col("source_file").rlike(SLICE_FILE_PATTERN)).collect()}
     assert got == want and len(got) > 0
+
+
+def test_two_slices_per_day(spark, scratch):
+    # Made-up delivery with two twelve-hour slices per day.
+    two = ("00-12", "12-00")
+    readings = [("00-12",) + r[1:] if r[0] == "00-08" else ("12-00",) + r[1:] for r in READINGS]
+    write_tables(spark, scratch, readings, slices=two)
+    rows = {r.datetime: r for r in environment_hourly(spark, scratch, site_id=1, week_start=DAYS[0], week_end=DAYS[-1],
+                                                      slices=two, out_dir=f"{scratch}/out").collect()}
+    assert len(rows) == 168 and rows[dt.datetime(2025, 12, 6, 0)].NO2 == 37.5
