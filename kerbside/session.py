@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Layout version of stable state folders; a new layout never resumes state of an older one.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 # Settings every job assumes. A zone-less clock needs a fixed session zone: hour
 # truncation and date parts of TIMESTAMP_NTZ values must not move with daylight saving.

@@ -109,9 +109,10 @@ def streaming_environment_watermarked(spark: SparkSession, data_dir: str, state_
                                       tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Hourly site means emitted once per hour, after ``lateness`` has passed in event time.
 
-    Readings arriving later than the bound are dropped by the watermark. Each hour's value is
-    the plain mean of its distinct readings (one averaging level, since an hour is final when
-    it is emitted). Returns the emitted rows once all input is consumed.
+    Readings arriving later than the bound are dropped by the watermark. As in the other hourly
+    tables an hour's value is the plain mean of its non-NaN per-file means; both aggregation
+    levels are stateful and emit in append mode once the watermark passes the hour. Returns the
+    emitted rows once all input is consumed.
     """
     configure(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
@@ -125,12 +126,13 @@ def streaming_environment_watermarked(spark: SparkSession, data_dir: str, state_
              .where(F.col("datetime").isNotNull() & F.col("number").isNotNull())
              .withWatermark("datetime", lateness)
              .dropDuplicatesWithinWatermark(["source_file", "pos"]))
-    hourly = (assign_sites(typed, sites, tolerance)
-              .withColumn("parameter", F.replace(F.col("parameter"), F.lit("_PT10S"), F.lit("")))
-              .groupBy("site_id", F.window("datetime", "1 hour"), "parameter")
-              .agg(F.avg("number").alias("value"))
-              .select("site_id", F.col("window.start").cast("timestamp_ntz").alias("datetime"), "parameter",
-                      F.when(~F.isnan("value"), F.col("value")).alias("value")))
+    per_file = (assign_sites(typed, sites, tolerance)
+                .withColumn("parameter", F.replace(F.col("parameter"), F.lit("_PT10S"), F.lit("")))
+                .groupBy("site_id", "source_file", F.window("datetime", "1 hour").alias("hour"), "parameter")
+                .agg(F.avg("number").alias("mean")))
+    hourly = (per_file.groupBy("site_id", F.col("hour"), "parameter")
+              .agg(F.avg(F.when(~F.isnan("mean"), F.col("mean"))).alias("value"))
+              .select("site_id", F.col("hour.start").cast("timestamp_ntz").alias("datetime"), "parameter", "value"))
     query = (hourly.writeStream.outputMode("append").format("parquet")
              .option("path", f"{folder}/hourly").option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())

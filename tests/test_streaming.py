@@ -68,3 +68,15 @@ def test_incremental_files_equal_batch_after_a_stop(spark, small, scratch):
     done = rows(environment_hourly_incremental(spark, small, state_dir=scratch, files_per_batch=30), ENV_KEYS)
     assert_same(done, batch)
     assert_same(rows(environment_hourly_incremental(spark, small, state_dir=scratch), ENV_KEYS), batch)
+
+
+def test_watermarked_stream_emits_final_hours_only(spark, small, scratch):
+    from kerbside.streaming.environment import streaming_environment_watermarked
+
+    batch = rows(all_sites_hourly(spark, small), ENV_KEYS)
+    emitted = rows(streaming_environment_watermarked(spark, small, state_dir=scratch), ENV_KEYS)
+    assert emitted and set(emitted) <= set(batch)
+    assert_same(emitted, {k: batch[k] for k in emitted})
+    last = max(k[1] for k in batch)
+    held_back = [k for k in batch if k not in emitted]
+    assert all((last - k[1]).total_seconds() < 3 * 3600 for k in held_back)
