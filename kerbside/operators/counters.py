@@ -35,31 +35,36 @@ def with_seed(rows: DataFrame, seed: DataFrame | None, keys=KEYS) -> DataFrame:
 
 
 def counter_deltas(rows: DataFrame, keys=KEYS, order=ORDER, seed: DataFrame | None = None,
-                   chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
+                   chunk_rows: int = COUNTER_CHUNK_ROWS, carry=()) -> DataFrame:
     """Add ``prev_counter`` and ``delta`` to clean counter rows.
 
     delta is 0 for a zone's first reading, the counter itself after a drop (a reset), else
     the difference. ``seed`` (keys, counter) carries the last counters of earlier runs.
+    ``carry`` names further columns whose previous value is wanted as ``prev_<name>``.
     """
     keys, order = list(keys), list(order)
     chunk_cols = keys + order + ["_chunk"]
+    cols = ["counter", *carry]
     r = with_seed(rows, seed, keys).withColumn("_chunk", F.floor(F.col("pos") / F.lit(chunk_rows)))
     inner = Window.partitionBy(*chunk_cols).orderBy("pos")
-    chunk_last = r.groupBy(*chunk_cols).agg(F.max_by("counter", "pos").alias("_last"))
-    r = r.withColumn("_prev_in", F.lag("counter").over(inner))
+    last = F.max_by(F.struct(*[F.col(c) for c in cols]), "pos")
+    chunk_last = r.groupBy(*chunk_cols).agg(last.alias("_last"))
+    for c in cols:
+        r = r.withColumn(f"_prev_in_{c}", F.lag(c).over(inner))
     across = Window.partitionBy(*keys).orderBy(*order, "_chunk")
     chunk_prev = chunk_last.select(*chunk_cols, F.lag("_last").over(across).alias("_prev_chunk"))
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))
+    # The first reading of a chunk takes every carried value from the previous chunk's last row.
+    first_in_chunk = F.col("_prev_in_counter").isNull()
+    prev = F.when(first_in_chunk, F.col("_prev_chunk.counter")).otherwise(F.col("_prev_in_counter"))
     delta = (F.when(prev.isNull(), F.lit(0).cast("bigint"))
              .when(F.col("counter") < prev, F.col("counter"))
              .otherwise(F.col("counter") - prev))
-    return (
-        r.join(chunk_prev, chunk_cols, "left")
-        .where(~F.col("_seed"))
-        .withColumn("prev_counter", prev)
-        .withColumn("delta", delta)
-        .drop("_chunk", "_prev_in", "_prev_chunk", "_seed")
-    )
+    out = (r.join(chunk_prev, chunk_cols, "left").where(~F.col("_seed"))
+           .withColumn("prev_counter", prev).withColumn("delta", delta))
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.when(first_in_chunk, F.col(f"_prev_chunk.{c}"))
+                             .otherwise(F.col(f"_prev_in_{c}")))
+    return out.drop("_chunk", "_prev_chunk", "_seed", *[f"_prev_in_{c}" for c in cols])
 
 
 def last_counters(rows: DataFrame, keys=KEYS, order=ORDER, seed: DataFrame | None = None) -> DataFrame:

@@ -54,6 +54,21 @@ def counter_resets(spark: SparkSession, data_dir: str, chunk_rows: int = COUNTER
     )
 
 
+def counter_gap_deltas(spark: SparkSession, data_dir: str, min_gap_hours: float = 1.0,
+                       chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
+    """Increments credited after a gap: the previous reading of the zone is more than
+    ``min_gap_hours`` earlier, so the whole delta lands in the later reading's hour.
+
+    Shows how many cars an outage piles into one hour. Both readings need a valid time.
+    """
+    clean = clean_traffic(counted_traffic(read_table(spark, data_dir, "traffic_readings")))
+    d = counter_deltas(clean, chunk_rows=chunk_rows, carry=("datetime",))
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_datetime"), F.col("datetime")) / F.lit(3.6e9)
+    return (d.where((F.col("delta") > 0) & F.col("datetime").isNotNull() & F.col("prev_datetime").isNotNull())
+            .withColumn("gap_hours", gap).where(F.col("gap_hours") > min_gap_hours)
+            .select("source_file", "pos", "locationName", "zoneId", "prev_datetime", "datetime", "gap_hours", "delta"))
+
+
 def watched_hourly_traffic(spark: SparkSession, data_dir: str, locations=WATCHED_LOCATIONS,
                            chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
     """Cars and weighted speed per hour summed over the watched junctions, all files, unrounded."""
@@ -187,3 +202,11 @@ FROM grid LEFT JOIN th USING (datetime)"""
 
 TRAFFIC_HOURLY_SPARSE_SQL = f"""WITH {_week_cte(WEEK_START, WEEK_END)}
 {hourly_traffic_sql("deltas", rounded=False)}"""
+
+COUNTER_GAP_DELTAS_SQL = f"""WITH {TRAFFIC_DELTA_CTES_SQL},
+g AS (SELECT *, lag(datetime) OVER (PARTITION BY locationName, zoneId ORDER BY file_start, source_file, pos)
+              AS prev_datetime FROM deltas)
+SELECT source_file, pos, locationName, zoneId, prev_datetime, datetime,
+       date_diff('microsecond', prev_datetime, datetime) / 3600000000.0 AS gap_hours, delta
+FROM g WHERE delta > 0 AND datetime IS NOT NULL AND prev_datetime IS NOT NULL
+  AND date_diff('microsecond', prev_datetime, datetime) / 3600000000.0 > 1.0"""

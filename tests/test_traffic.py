@@ -124,3 +124,13 @@ def test_sparse_job_fails_on_non_numeric_counter(spark, scratch):
     with pytest.raises(DataQualityError, match="counter"):
         traffic_hourly_sparse(spark, scratch, week_start=dt.date(2025, 12, 6), week_end=dt.date(2025, 12, 12),
                               out_dir=f"{scratch}/out")
+
+
+def test_carried_values_cross_chunk_boundaries(spark):
+    data = [(FILE, p, A, str(p % 2), "Car", f"2025-12-06T{p // 6:02d}:{(p * 7) % 60:02d}:00Z", str(10 * p), "30")
+            for p in range(40)]
+    clean = clean_traffic(counted_traffic(spark.createDataFrame(data, SCHEMA)))
+    one = {(r.pos): (r.prev_counter, r.prev_datetime) for r in counter_deltas(clean, carry=("datetime",)).collect()}
+    small = {(r.pos): (r.prev_counter, r.prev_datetime)
+             for r in counter_deltas(clean, chunk_rows=3, carry=("datetime",)).collect()}
+    assert small == one and one[5][0] == 30 and one[0] == (None, None)
