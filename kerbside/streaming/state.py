@@ -9,7 +9,6 @@ touched as a new version, and readers take each day from its latest version.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -77,11 +76,14 @@ def latest_days(spark: SparkSession, path: str, column: str = "v") -> DataFrame
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """A landed table read as a stream of its files (``max_files`` files per micro-batch).
 
-    A table stored as a single file is streamed from its folder, filtered to that file name.
+    A table stored as one file (not a folder of parts) cannot be a stream path itself; it is
+    streamed from its folder, filtered to that file name. Spark's own file listing tells the
+    two apart on any storage.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(os.path.dirname(path))
+    batch = read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files)
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
     return reader.parquet(path)

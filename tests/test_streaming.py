@@ -80,3 +80,24 @@ def test_watermarked_stream_emits_final_hours_only(spark, small, scratch):
     last = max(k[1] for k in batch)
     held_back = [k for k in batch if k not in emitted]
     assert all((last - k[1]).total_seconds() < 3 * 3600 for k in held_back)
+
+
+def test_traffic_state_carries_across_micro_batches(spark, small, scratch):
+    import time
+
+    from kerbside.operators.cleaning import traffic_file_start
+
+    source = spark.read.parquet(f"{small}/traffic_readings.parquet")
+    weeks = sorted(r[0] for r in source.select(traffic_file_start(F.col("source_file"))).distinct().collect())
+    data = f"{scratch}/data"
+    for week in weeks:
+        (source.where(traffic_file_start(F.col("source_file")) == F.lit(week)).coalesce(1)
+         .write.mode("append").parquet(f"{data}/traffic_readings.parquet"))
+        time.sleep(1.1)
+    batch = rows(all_locations_hourly(spark, data), TRAFFIC_KEYS)
+    streamed = rows(streaming_traffic_hourly(spark, data, state_dir=f"{scratch}/state", files_per_batch=1),
+                    TRAFFIC_KEYS)
+    assert len(weeks) > 1
+    assert_same(streamed, batch)
+    versions = spark.read.parquet(f"{scratch}/state/partials/_commits").select("v").distinct().count()
+    assert versions == len(weeks)
