@@ -101,3 +101,20 @@ def test_traffic_state_carries_across_micro_batches(spark, small, scratch):
     assert_same(streamed, batch)
     versions = spark.read.parquet(f"{scratch}/state/partials/_commits").select("v").distinct().count()
     assert versions == len(weeks)
+
+
+def test_environment_stream_out_of_order_with_replayed_copies(spark, small, scratch):
+    import time
+
+    source = spark.read.parquet(f"{small}/env_readings.parquet")
+    data = f"{scratch}/data"
+    spark.read.parquet(f"{small}/sites.parquet").write.parquet(f"{data}/sites.parquet")
+    parts = [source.where(F.abs(F.hash("source_file")) % 3 == i) for i in (2, 0, 1)]
+    parts.append(source.where(F.col("pos") % 5 == 0))  # a replayed landing: copies arrive in a later batch
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{data}/env_readings.parquet")
+        time.sleep(1.1)
+    batch = rows(all_sites_hourly(spark, data), ENV_KEYS)
+    streamed = rows(streaming_environment_hourly(spark, data, state_dir=f"{scratch}/state", files_per_batch=1),
+                    ENV_KEYS)
+    assert_same(streamed, batch)
