@@ -58,3 +58,22 @@ def test_export_datetime_readings(spark):
     assert month[:5] == [dt.datetime(2026, 3, 9, 7), dt.datetime(2026, 9, 3, 7), dt.datetime(2026, 3, 9, 7),
                          dt.datetime(2026, 3, 9, 7), None]
     assert day[5:] == [None] * 3 and month[5:] == [None] * 3
+
+
+def test_delivery_delay_floors_toward_negative_infinity(spark):
+    from kerbside.sources.manifest import delivery_latency, slice_manifest
+
+    # Made-up listing: one gateway, receipts 30 s early, on time, and 59.9 s late.
+    files = spark.createDataFrame([
+        ("g/sensordata_environment_2026-03-02_00-08.json", "g", dt.date(2026, 3, 2), "00-08", 1,
+         dt.datetime(2026, 3, 2, 7, 59, 30)),
+        ("g/sensordata_environment_2026-03-02_08-16.json", "g", dt.date(2026, 3, 2), "08-16", 1,
+         dt.datetime(2026, 3, 2, 16, 0, 0)),
+        ("g/sensordata_environment_2026-03-02_16-00.json", "g", dt.date(2026, 3, 2), "16-00", 1,
+         dt.datetime(2026, 3, 3, 0, 0, 59, 900000)),
+    ], "file_name string, gateway string, slice_date date, slice string, size_bytes bigint, received_at timestamp_ntz")
+    manifest = slice_manifest(files, dt.date(2026, 3, 2), dt.date(2026, 3, 2))
+    got = {r.file_name[-10:]: (r.slice_end, r.delay_minutes) for r in delivery_latency(manifest, files).collect()}
+    assert got["00-08.json"] == (dt.datetime(2026, 3, 2, 8), -1)
+    assert got["08-16.json"] == (dt.datetime(2026, 3, 2, 16), 0)
+    assert got["16-00.json"] == (dt.datetime(2026, 3, 3, 0), 0)
