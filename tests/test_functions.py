@@ -77,3 +77,19 @@ def test_delivery_delay_floors_toward_negative_infinity(spark):
     assert got["00-08.json"] == (dt.datetime(2026, 3, 2, 8), -1)
     assert got["08-16.json"] == (dt.datetime(2026, 3, 2, 16), 0)
     assert got["16-00.json"] == (dt.datetime(2026, 3, 3, 0), 0)
+
+
+def test_site_boxes_at_their_edges(spark):
+    from kerbside.operators.geo import assign_sites
+
+    centre = (50.365545, 8.7426)
+    sites = spark.createDataFrame([(1, centre[0], centre[1])], "site_id bigint, lat double, lon double")
+    # Made-up positions on and just beyond the nominal edges of the 0.0003-degree box.
+    points = [50.365245, 50.365845, 50.3652449, 50.3658451, 50.365545, None]
+    rows = [(str(i), i, lat, centre[1]) for i, lat in enumerate(points)] + \
+           [(f"lon{i}", 100 + i, centre[0], lon) for i, lon in enumerate([8.7423, 8.7429, 8.74229, 8.74291])]
+    readings = spark.createDataFrame(rows, "source_file string, pos bigint, lat double, lon double")
+    got = {r.pos for r in assign_sites(readings, sites).collect()}
+    want = {pos for _, pos, lat, lon in rows
+            if lat is not None and abs(lat - centre[0]) <= 0.0003 and abs(lon - centre[1]) <= 0.0003}
+    assert got == want and 0 in got and 4 in got
