@@ -15,7 +15,11 @@ log = logging.getLogger("kerbside")
 
 
 class Run:
-    """One run of a job: its session, input folder and output folder."""
+    """One run of a job: its session, input folder and output folder.
+
+    The output folder is new for each run (below the checkpoint root), or ``out_dir``, which
+    must not hold earlier outputs: writes never overwrite or delete existing data.
+    """
 
     def __init__(self, spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None):
         self.spark = configure(spark)
