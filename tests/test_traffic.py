@@ -134,3 +134,25 @@ def test_carried_values_cross_chunk_boundaries(spark):
     small = {(r.pos): (r.prev_counter, r.prev_datetime)
              for r in counter_deltas(clean, chunk_rows=3, carry=("datetime",)).collect()}
     assert small == one and one[5][0] == 30 and one[0] == (None, None)
+
+
+def test_hot_zone_split_into_chunks_matches_brute_force(spark):
+    rng = random.Random(11)
+    files = ["g/sensordata_traffic_2026-03-02_2026-03-08.json", "g/sensordata_traffic_2026-03-09_2026-03-15.json"]
+    data, counters, c = [], [], 0
+    for f in files:
+        for p in range(15000):
+            c = 0 if rng.random() < 0.001 else c + rng.randint(0, 3)
+            data.append((f, p, A, "1", "Car", "2026-03-09T10:00:00Z", str(c), "30"))
+            counters.append(c)
+    expected, prev = [], None
+    for v in counters:
+        expected.append(0 if prev is None else (v if v < prev else v - prev))
+        prev = v
+    clean = clean_traffic(counted_traffic(spark.createDataFrame(data, SCHEMA), drop_landed_copies=False))
+    got = counter_deltas(clean, chunk_rows=1000).select("source_file", "pos", "delta").collect()
+    order = {(f, p): i for i, (f, p, *_rest) in enumerate(data)}
+    deltas = [0] * len(data)
+    for r in got:
+        deltas[order[(r.source_file, r.pos)]] = r.delta
+    assert deltas == expected
