@@ -22,9 +22,21 @@ def iso_timestamp(raw: Column | str) -> Column:
 
 
 def floor_hour(ts: Column | str) -> Column:
-    """Truncate a TIMESTAMP_NTZ to its hour (the session runs in UTC, see ``kerbside.session``)."""
+    """Truncate a TIMESTAMP_NTZ to its hour, from its wall-clock fields (no session zone involved,
+    so daylight-saving switches of the session zone cannot move a reading)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def ntz_seconds(ts: Column | str) -> Column:
+    """Whole seconds of a TIMESTAMP_NTZ since 1970-01-01 00:00 on the same zone-less clock.
+
+    Built from the wall-clock fields, so an hour a session zone skips at a daylight-saving
+    switch still counts as one hour.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def iso_timestamp_sql(col: str) -> str:

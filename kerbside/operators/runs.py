@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.timestamps import ntz_seconds
+
 _HOUR = 3600
 
 
 def _hour_no(c):
-    return F.floor(F.unix_seconds(F.col(c).cast("timestamp")) / _HOUR).cast("bigint")
+    return F.floor(ntz_seconds(c) / _HOUR).cast("bigint")
 
 
 def gaps_between(hours: DataFrame, keys, min_hours: int = 1) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import floor_hour, is_number, iso_timestamp, round_half_even
 from kerbside.functions.numbers import number_sql
-from kerbside.functions.timestamps import iso_timestamp_sql
+from kerbside.functions.timestamps import iso_timestamp_sql, ntz_seconds
 from kerbside.operators.cleaning import (
     ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, TRAFFIC_DELTA_CTES_SQL, drop_copies, hourly_traffic_sql, sql_list,
     strip_suffix,
@@ -47,7 +47,7 @@ def daily_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_8h_mean(spark: SparkSession, data_dir: str, hours: int = 8) -> DataFrame:
     """Mean of each site's hourly values over the last ``hours`` hours (a time range, not rows)."""
-    t = F.unix_seconds(F.col("datetime").cast("timestamp"))
+    t = ntz_seconds("datetime")
     w = Window.partitionBy("site_id", "parameter").orderBy(t).rangeBetween(-(hours - 1) * 3600, 0)
     return _hourly_values(spark, data_dir).select(
         "site_id", "parameter", "datetime", F.count(F.lit(1)).over(w).cast("int").alias("hours_used"),

@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from kerbside.functions import counter_value, export_datetime, iso_timestamp, number_value, round_half_even
+from kerbside.functions import counter_value, export_datetime, floor_hour, iso_timestamp, number_value, round_half_even
 from kerbside.functions.numbers import is_counter, is_number
 
 
@@ -93,3 +93,23 @@ def test_site_boxes_at_their_edges(spark):
     want = {pos for _, pos, lat, lon in rows
             if lat is not None and abs(lat - centre[0]) <= 0.0003 and abs(lon - centre[1]) <= 0.0003}
     assert got == want and 0 in got and 4 in got
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from kerbside.operators.runs import islands
+
+    # Made-up hours across the night a European zone skips 02:00.
+    hours = [dt.datetime(2026, 3, 29, h) for h in (0, 1, 2, 3, 4, 6)]
+    df = spark.createDataFrame([("x", h) for h in hours], "k string, datetime timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = {}
+        for tz in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            floored = [r[0] for r in spark.createDataFrame([(dt.datetime(2026, 3, 29, 2, 30),)], "t timestamp_ntz")
+                       .select(floor_hour("t")).collect()]
+            runs = sorted((r.start.hour, r.hours) for r in islands(df, ["k"]).collect())
+            out[tz] = (floored, runs)
+        assert out["UTC"] == out["Europe/Berlin"] == ([dt.datetime(2026, 3, 29, 2)], [(0, 5), (6, 1)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
