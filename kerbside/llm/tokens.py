@@ -16,8 +16,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 SPACE = "▁"               # stands for a space inside pieces
 WORD = re.compile(rf"[ {SPACE}]*[^ {SPACE}]+(?:[ {SPACE}]+\Z)?|[ {SPACE}]+")
 THREADS = 2                    # per Python worker
-BATCH_CHARS = 1 << 20          # texts encoded at once
-KNOWN_WORDS = 400_000          # words remembered per worker
+BATCH_CHARS = 1 << 19          # texts encoded at once
+KNOWN_WORDS = 150_000          # words remembered per worker
 UNIGRAM, BPE = 1, 2
 
 
@@ -84,8 +84,8 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode new words; keep the ids and the decoded text of each, and which differ from SentencePiece."""
-        if len(self.ids) > KNOWN_WORDS:  # forget; words needed now are encoded again
-            self.ids.clear(), self.decoded.clear(), self.unlike.clear()
+        if len(self.ids) > KNOWN_WORDS:  # words needed now are encoded again
+            self.forget()
         new = list(words.difference(self.ids))
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self.ids.update(zip(new, ids))
@@ -94,6 +94,10 @@ class Encoder:
         if ids != original:
             self.unlike.update(w for w, a, b in zip(new, ids, original) if a != b)
 
+    def forget(self) -> None:
+        """Free the memory of known words."""
+        self.ids, self.decoded, self.unlike = {}, {}, set()
+
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[list[int], str, bool]]:
         """Per text its token ids, the text decoded from them, and whether SentencePiece agrees."""
         start = 0
@@ -137,6 +141,7 @@ def tokenized(docs: DataFrame, model_file: str, threads: int = THREADS) -> DataF
                 batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()),
                 pa.array(decoded, pa.string()), pa.array([a == b for a, b in zip(decoded, texts)], pa.bool_()),
                 pa.array([f[2] for f in found], pa.bool_())], names)
+        encoder(model, threads).forget()  # the worker may wait long for its next task
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
