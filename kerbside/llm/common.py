@@ -16,7 +16,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows per Arrow batch handed to Python: texts can be very long, so batches stay short.
-BATCH_ROWS = 2000
+BATCH_ROWS = 250
 
 DOCUMENT_KEY = ("_doc_id", "_text_hash")
 

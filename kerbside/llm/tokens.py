@@ -16,8 +16,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 SPACE = "▁"               # stands for a space inside pieces
 WORD = re.compile(rf"[ {SPACE}]*[^ {SPACE}]+(?:[ {SPACE}]+\Z)?|[ {SPACE}]+")
 THREADS = 2                    # per Python worker
-BATCH_CHARS = 1 << 19          # texts encoded at once
-KNOWN_WORDS = 150_000          # words remembered per worker
+BATCH_CHARS = 1 << 17          # texts encoded at once
+KNOWN_WORDS = 50_000           # words remembered per worker
 UNIGRAM, BPE = 1, 2
 
 
