@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\r\f\x0B]"
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
+NUMBER_PATTERN = rf"^{_WS}*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*\z"
 # nan, inf and infinity in any case, signed or not.
-SPECIAL_PATTERN = rf"(?i)^{_WS}*[+-]?(nan|inf|infinity){_WS}*$"
+SPECIAL_PATTERN = rf"(?i)^{_WS}*[+-]?(nan|inf|infinity){_WS}*\z"
 # Counters: optional sign, digits, optional fraction; no exponent.
-COUNTER_PATTERN = rf"^{_WS}*[+-]?[0-9]+(\.[0-9]+)?{_WS}*$"
+COUNTER_PATTERN = rf"^{_WS}*[+-]?[0-9]+(\.[0-9]+)?{_WS}*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,7 +63,7 @@ def round_half_even(x: Column | str, places: int = 6) -> Column:
 
 
 def _sql_pattern(p: str) -> str:
-    return p.removeprefix("^").removesuffix("$").replace("'", "''")
+    return p.removeprefix("^").removesuffix(r"\z").replace("'", "''")
 
 
 def number_sql(col: str) -> str:

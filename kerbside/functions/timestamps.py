@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # After deleting every 'Z': date, 'T' or one space, HH:MM or HH:MM:SS with an optional
 # fraction of 1 to 6 digits, and nothing else. Offsets such as +01:00 are rejected on
 # purpose: a cast would drop them silently and move the reading to another hour.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def iso_timestamp(raw: Column | str) -> Column:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.errors import DataQualityError
 from kerbside.functions import floor_hour, is_number, iso_timestamp, round_half_even
 from kerbside.functions.numbers import number_sql
 from kerbside.functions.timestamps import iso_timestamp_sql, ntz_seconds
@@ -27,8 +28,9 @@ from kerbside.presets import (
     ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS, WATCHED_SITE_ID,
     WEEK_END, WEEK_START,
 )
+from kerbside.session import configure
 from kerbside.sources.csv_locale import write_csv_locale
-from kerbside.sources.manifest import SLICE_FILE_PATTERN
+from kerbside.sources.manifest import SLICE_FILE_PATTERN, missing_slices, slice_manifest
 from kerbside.sources.tables import read_table
 
 JOINED = ("datetime", *MEASURES, "traffic_pkw_total", "traffic_pkw_avg_speed")
@@ -237,6 +239,31 @@ def combined_watched_week(spark: SparkSession, data_dir: str, week_start: dt.dat
     return joined
 
 
+def latest_complete_week(spark: SparkSession, data_dir: str, first_day: dt.date = PERIOD_START,
+                         last_day: dt.date = PERIOD_END) -> tuple[dt.date, dt.date]:
+    """First and last day of the latest whole week, counted from ``first_day``, that misses no slice file."""
+    files = read_table(spark, data_dir, "env_files")
+    week = F.floor(F.date_diff("slice_date", F.lit(first_day)) / 7)
+    gaps = {r["week"] for r in missing_slices(slice_manifest(files, first_day, last_day), files)
+            .select(week.alias("week")).distinct().collect()}
+    whole = [w for w in range(((last_day - first_day).days + 1) // 7) if w not in gaps]
+    if not whole:
+        raise DataQualityError(f"every week from {first_day} to {last_day} misses slice files")
+    start = first_day + dt.timedelta(days=7 * whole[-1])
+    return start, start + dt.timedelta(days=6)
+
+
+def environment_latest_complete_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means at the watched site for the latest week whose slice files all arrived."""
+    start, end = latest_complete_week(configure(spark), data_dir)
+    return env_jobs.environment_hourly(spark, data_dir, week_start=start, week_end=end)
+
+
+def combined_latest_complete_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined environment and traffic table for the latest week whose slice files all arrived."""
+    start, end = latest_complete_week(configure(spark), data_dir)
+    return combined_watched_week(spark, data_dir, week_start=start, week_end=end)
+
 
 # Reference SQL (DuckDB) of the analyses, used by the tests to check the Spark jobs.
 _ALL_SITES = f"a AS ({env_jobs.ENVIRONMENT_HOURLY_ALL_SITES_SQL})"

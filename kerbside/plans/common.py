@@ -38,16 +38,16 @@ class Run:
 
         Run folders are new for every run; an existing path is an error, never overwritten.
 
-        With ``partition_by`` the rows of a partition value are brought together first, so each
-        folder holds one file instead of one per task.
+        With ``partition_by`` the rows of a partition value are brought together first, in as many
+        tasks as their size asks for.
         """
         if partition_by:
-            df = df.repartition(*partition_by)
+            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name)).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def report(self, df: DataFrame, name: str) -> DataFrame:
         """Keep a report table with the run's outputs and log a short line about it."""

@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Layout version of stable state folders; a new layout never resumes state of an older one.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 # Settings every job assumes. A zone-less clock needs a fixed session zone: hour
 # truncation and date parts of TIMESTAMP_NTZ values must not move with daylight saving.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object that names a key twice is valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -42,8 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def dataset_key(data_dir: str) -> str:
-    """A short stable key for a data folder, so state of different inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """A short stable key for a data folder, so state of different inputs never mixes.
+
+    A local path counts by its absolute form; an address with a scheme is already absolute.
+    """
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None,

@@ -105,11 +105,12 @@ def streaming_environment_hourly(spark: SparkSession, data_dir: str, state_dir:
 
 
 def streaming_environment_watermarked(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                      lateness: str = "2 hours", files_per_batch: int = 1,
+                                      lateness: str = "24 hours", files_per_batch: int = 1,
                                       tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Hourly site means emitted once per hour, after ``lateness`` has passed in event time.
 
-    Readings arriving later than the bound are dropped by the watermark. As in the other hourly
+    The bound must exceed a slice (8 hours) and its usual delivery delay, since gateways deliver the
+    same slice one after another. Readings arriving later are dropped by the watermark. As in the other hourly
     tables an hour's value is the plain mean of its non-NaN per-file means; both aggregation
     levels are stateful and emit in append mode once the watermark passes the hour. Returns the
     emitted rows once all input is consumed.

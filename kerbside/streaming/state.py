@@ -35,7 +35,7 @@ def write_version(df: DataFrame, path: str, version: int, column: str = "v", par
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out = df.withColumn(column, F.lit(version)).withColumn("attempt", F.lit(attempt))
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     out.write.mode("append").partitionBy(column, "attempt", *partition_by).parquet(path)
     spark = df.sparkSession
     (spark.createDataFrame([(version, attempt)], f"{column} bigint, attempt string")

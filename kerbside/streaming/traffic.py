@@ -1,21 +1,20 @@
 """Traffic counts kept current while records arrive, with counter state across runs.
 
-State per (location, zone) is the last valid counter; it seeds the next batch so a zone's
-first reading in a batch gets its real delta. Hourly partial sums (cars, delta x speed,
-delta with a speed) are additive, so an hour that later records add to is recomputed from
-all partials of its day and rewritten.
+The stream keeps clean rows by delivered file and chains files by their first and last
+counters. The weekly runs hand each zone's last counter to the next week. In both, hourly
+partial sums (cars, delta x speed, delta with a speed) are additive, so hours that later
+records add to are finished anew from their sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions import floor_hour, round_half_even
-from kerbside.operators.cleaning import clean_traffic, counted_traffic
+from kerbside.operators.cleaning import NO_DATE, clean_traffic, counted_traffic
 from kerbside.operators.counters import counter_deltas, last_counters
 from kerbside.presets import COUNTER_CHUNK_ROWS
 from kerbside.session import configure, job_folder
@@ -23,13 +22,14 @@ from kerbside.sources.tables import read_table
 from kerbside.streaming.state import latest_days, read_versions, state_before, stream_source, write_version
 
 KEYS = ("locationName", "zoneId")
+RESULT_SCHEMA = "locationName string, datetime timestamp_ntz, traffic_pkw_total bigint, traffic_pkw_avg_speed double"
 
 
-def hourly_partials(deltas: DataFrame) -> DataFrame:
-    """Additive hourly sums per location: cars, sum(delta x speed), sum(delta) where a speed exists."""
+def hourly_partials(deltas: DataFrame, *keys: str) -> DataFrame:
+    """Additive hourly sums per location (and ``keys``): cars, sum(delta x speed), sum(delta) where a speed exists."""
     moving = deltas.where((F.col("delta") > 0) & F.col("datetime").isNotNull())
     has = F.col("speed").isNotNull()
-    return (moving.groupBy("locationName", floor_hour("datetime").alias("datetime"))
+    return (moving.groupBy(*keys, "locationName", floor_hour("datetime").alias("datetime"))
             .agg(F.sum("delta").alias("cars"), F.sum(F.when(has, F.col("delta") * F.col("speed"))).alias("ds"),
                  F.sum(F.when(has, F.col("delta"))).alias("dw"))
             .withColumn("day", F.to_date("datetime")))
@@ -57,57 +57,59 @@ def _result(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["locationName", "datetime", "traffic_pkw_total", "traffic_pkw_avg_speed"]
     table = latest_days(spark, f"{folder}/hourly")
     if table is None:
-        return spark.createDataFrame([], "locationName string, datetime timestamp_ntz, "
-                                         "traffic_pkw_total bigint, traffic_pkw_avg_speed double")
+        return spark.createDataFrame([], RESULT_SCHEMA)
     return table.select(*cols)
 
 
-def process_traffic_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
-                          chunk_rows: int = COUNTER_CHUNK_ROWS) -> None:
-    """One micro-batch: drop rows already processed, carry zone state, write partials and days.
+def process_traffic_batch(batch: DataFrame, batch_id: int, folder: str, chunk_rows: int = COUNTER_CHUNK_ROWS) -> None:
+    """One micro-batch: keep its clean rows and work out anew every delivered file that it touches.
 
-    Rows arrive in delivery order, so a file's positions at or below its high-water mark
-    were handled by an earlier batch (a replay) and are skipped.
+    Per file this leaves the hourly sums of the increments within the file, and each zone's first
+    reading and last counter, by which files are chained. So it does not matter in which order a
+    file's rows arrive, in how many batches, or how often.
     """
-    clean = clean_traffic(counted_traffic(batch))
-    marks = state_before(spark, f"{folder}/state/files", batch_id)
-    if marks is not None:
-        clean = (clean.join(marks, "source_file", "left")
-                 .where(F.col("pos") > F.coalesce(F.col("max_pos"), F.lit(-1))).drop("max_pos"))
-    # Three outputs read the batch's clean rows; keep them once for this batch.
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        zones = state_before(spark, f"{folder}/state/zones", batch_id)
-        deltas = counter_deltas(clean, seed=zones, chunk_rows=chunk_rows)
-        write_version(hourly_partials(deltas), f"{folder}/partials", batch_id, partition_by=("day",))
-        write_version(last_counters(clean, seed=zones), f"{folder}/state/zones", batch_id)
-        new_marks = clean.groupBy("source_file").agg(F.max("pos").alias("max_pos"))
-        if marks is not None:
-            new_marks = new_marks.unionByName(marks).groupBy("source_file").agg(F.max("max_pos").alias("max_pos"))
-        write_version(new_marks, f"{folder}/state/files", batch_id)
-    finally:
-        clean.unpersist()
-    _refresh_days(spark, folder, batch_id)
+    spark = batch.sparkSession
+    write_version(clean_traffic(counted_traffic(batch)), f"{folder}/rows", batch_id)
+    rows = read_versions(spark, f"{folder}/rows")
+    touched = rows.where(F.col("v") == batch_id).select("source_file").distinct()
+    rows = rows.drop("v").join(touched, "source_file", "left_semi")
+    within = counter_deltas(rows, keys=(*KEYS, "source_file"), order=("file_start",), chunk_rows=chunk_rows)
+    write_version(hourly_partials(within, "source_file"), f"{folder}/partials", batch_id)
+    ends = rows.groupBy("source_file", "file_start", *KEYS).agg(
+        F.min_by(F.struct("counter", "datetime", "speed"), "pos").alias("first"), F.max_by("counter", "pos").alias("last"))
+    write_version(ends, f"{folder}/ends", batch_id)
+
+
+def traffic_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table from every file's latest sums and the increments between files."""
+    ends, partials = read_versions(spark, f"{folder}/ends"), read_versions(spark, f"{folder}/partials")
+    if ends is None or partials is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    latest = ends.groupBy("source_file").agg(F.max("v").alias("v"))
+    ends = ends.join(latest, ["source_file", "v"], "left_semi")
+    before = F.lag("last").over(Window.partitionBy(*KEYS).orderBy("file_start", "source_file"))
+    between = (ends.select(*KEYS, "first.*", before.alias("before")).where("before is not null")
+               .withColumn("delta", F.when(F.col("counter") < F.col("before"), F.col("counter"))
+                           .otherwise(F.col("counter") - F.col("before"))))
+    sums = partials.join(latest, ["source_file", "v"], "left_semi").drop("v", "source_file")
+    return finish_hourly(sums.unionByName(hourly_partials(between))).drop("day")
 
 
 def streaming_traffic_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                              files_per_batch: int = 1, chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
     """Hourly cars and speeds per location, kept current from traffic records read as a stream.
 
-    Progress lives in ``checkpoint`` and counter state in ``state``; a restart continues from
-    the last committed micro-batch. Returns the hourly table once all input is consumed.
+    Progress lives in ``checkpoint``; a restart continues from the last committed micro-batch.
+    Returns the hourly table once all input is consumed.
     """
     configure(spark)
     folder = state_dir or job_folder(spark, "streaming_traffic_hourly", data_dir, fresh=False)
     source = stream_source(spark, data_dir, "traffic_readings", files_per_batch)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        process_traffic_batch(batch.sparkSession, batch, batch_id, folder, chunk_rows)
-
-    query = (source.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
+    query = (source.writeStream
+             .foreachBatch(lambda batch, batch_id: process_traffic_batch(batch, batch_id, folder, chunk_rows))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return _result(spark, folder)
+    return traffic_from_files(spark, folder)
 
 
 def traffic_weeks(traffic_readings: DataFrame) -> list[dt.date]:
@@ -139,7 +141,9 @@ def traffic_counter_state_carryover(spark: SparkSession, data_dir: str, state_di
         key = int(week.strftime("%Y%m%d"))
         if key in finished and weeks is None:
             continue
-        rows = traffic.where(traffic_file_start(F.col("source_file")) == F.lit(week.isoformat()).cast("date"))
+        # The plain text filter reaches the scan; the exact one decides.
+        named = F.col("source_file").contains(week.isoformat()) if week.isoformat() != NO_DATE else F.lit(True)
+        rows = traffic.where(named).where(traffic_file_start(F.col("source_file")) == F.lit(week.isoformat()).cast("date"))
         clean = clean_traffic(counted_traffic(rows))
         zones = state_before(spark, f"{folder}/state", key)
         write_version(hourly_partials(counter_deltas(clean, seed=zones, chunk_rows=chunk_rows)),

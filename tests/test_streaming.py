@@ -79,7 +79,35 @@ def test_watermarked_stream_emits_final_hours_only(spark, small, scratch):
     assert_same(emitted, {k: batch[k] for k in emitted})
     last = max(k[1] for k in batch)
     held_back = [k for k in batch if k not in emitted]
-    assert all((last - k[1]).total_seconds() < 3 * 3600 for k in held_back)
+    assert all((last - k[1]).total_seconds() < 25 * 3600 for k in held_back)
+
+
+def test_watermarked_stream_keeps_a_slice_that_gateways_deliver_in_turn(spark, small, scratch):
+    import time
+
+    from kerbside.streaming.environment import streaming_environment_watermarked
+
+    # Made up from one gateway's files: three gateways deliver each slice of a day in successive files,
+    # a file of a later day closes these hours, and a reading of the first day comes after that.
+    source, data = spark.read.parquet(f"{small}/env_readings.parquet"), f"{scratch}/data"
+    spark.read.parquet(f"{small}/sites.parquet").write.parquet(f"{data}/sites.parquet")
+    day = source.where(F.col("source_file").rlike("2026-03-10_(00-08|08-16)") & F.col("timestamp").startswith("2026-03-10T"))
+    renamed = lambda df, g: df.withColumn("source_file", F.regexp_replace("source_file", "^[^/]+", g))
+    parts = [renamed(day.where(F.col("source_file").contains(s)), g) for s in ("_00-08", "_08-16") for g in ("g1", "g2", "g3")]
+    later = source.where(F.col("source_file").contains("2026-03-13_00-08") & F.col("timestamp").startswith("2026-03-13T"))
+    late = renamed(day.where(F.col("timestamp").startswith("2026-03-10T01")), "g4")
+    punctual = f"{scratch}/punctual"
+    spark.read.parquet(f"{small}/sites.parquet").write.parquet(f"{punctual}/sites.parquet")
+    for part in (*parts, later, later.withColumn("pos", F.col("pos") + 10**6), late):
+        part.coalesce(1).write.mode("append").parquet(f"{data}/env_readings.parquet")
+        if part is not late:
+            part.coalesce(1).write.mode("append").parquet(f"{punctual}/env_readings.parquet")
+        time.sleep(1.1)
+    first_day = lambda found: {k: v for k, v in found.items() if k[1].day == 10}
+    emitted = rows(streaming_environment_watermarked(spark, data, state_dir=f"{scratch}/state"), ENV_KEYS)
+    want = first_day(rows(all_sites_hourly(spark, punctual), ENV_KEYS))
+    assert len(want) > 10
+    assert_same(first_day(emitted), want)
 
 
 def test_traffic_state_carries_across_micro_batches(spark, small, scratch):
@@ -103,6 +131,23 @@ def test_traffic_state_carries_across_micro_batches(spark, small, scratch):
     assert versions == len(weeks)
 
 
+def test_traffic_stream_of_interleaved_parts_in_reversed_order(spark, small, scratch):
+    import time
+
+    source, data = spark.read.parquet(f"{small}/traffic_readings.parquet"), f"{scratch}/data"
+    state = f"{scratch}/state"
+    parts = [source.where(F.col("pos") % 3 == i).orderBy(F.desc("source_file"), F.desc("pos")) for i in (2, 0, 1)]
+    parts.append(source.where(F.col("pos") % 5 == 0))  # copies that arrive again
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{data}/traffic_readings.parquet")
+        time.sleep(1.1)
+        if i == 1:  # stop after two parts, go on when all are there
+            streaming_traffic_hourly(spark, data, state_dir=state)
+    batch = rows(all_locations_hourly(spark, data), TRAFFIC_KEYS)
+    assert_same(rows(streaming_traffic_hourly(spark, data, state_dir=state), TRAFFIC_KEYS), batch)
+    assert_same(batch, rows(all_locations_hourly(spark, small), TRAFFIC_KEYS))
+
+
 def test_environment_stream_out_of_order_with_replayed_copies(spark, small, scratch):
     import time
 
