@@ -60,6 +60,24 @@ def assign_sites(readings: DataFrame, sites: DataFrame, tolerance: float = BOX_T
     )
 
 
+def with_site_ids(readings: DataFrame, sites: DataFrame, tolerance: float = BOX_TOLERANCE) -> DataFrame:
+    """Add ``site_ids``, the sites whose boxes contain a reading (empty where none does).
+
+    Unlike ``assign_sites`` this keeps one row per reading: each grid cell carries its sites as an array.
+    """
+    cell = 4 * tolerance
+    cells = bounded_broadcast(site_cells(sites, tolerance, cell).groupBy("cell_lat", "cell_lon").agg(
+        F.collect_set(F.struct("site_id", "site_lat", "site_lon")).alias("_near")))
+    hit = F.filter("_near", lambda s: in_box(F.col("lat"), F.col("lon"), s["site_lat"], s["site_lon"], tolerance))
+    return (
+        readings.withColumn("cell_lat", F.floor(F.col("lat") / F.lit(cell)))
+        .withColumn("cell_lon", F.floor(F.col("lon") / F.lit(cell)))
+        .join(cells, ["cell_lat", "cell_lon"], "left")
+        .withColumn("site_ids", F.coalesce(F.transform(hit, lambda s: s["site_id"]), F.array().cast("array<bigint>")))
+        .drop("cell_lat", "cell_lon", "_near")
+    )
+
+
 def site_box_bounds(lat: float, lon: float, tolerance: float = BOX_TOLERANCE):
     """A range predicate slightly wider than one site's box; it reaches the Parquet scan.
 

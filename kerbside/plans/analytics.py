@@ -13,8 +13,7 @@ from kerbside.functions import floor_hour, is_number, iso_timestamp, round_half_
 from kerbside.functions.numbers import number_sql
 from kerbside.functions.timestamps import iso_timestamp_sql, ntz_seconds
 from kerbside.operators.cleaning import (
-    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, TRAFFIC_DELTA_CTES_SQL, drop_copies, hourly_traffic_sql, sql_list,
-    strip_suffix,
+    ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, TRAFFIC_DELTA_CTES_SQL, hourly_traffic_sql, sql_list, strip_suffix,
 )
 from kerbside.operators.grid import densify, entity_grid, hour_grid, ntz, window_bounds
 from kerbside.operators.hourly import file_hour_means, wide_from_file_means
@@ -25,8 +24,8 @@ from kerbside.plans import environment as env_jobs
 from kerbside.plans import traffic as traffic_jobs
 from kerbside.plans.common import Run
 from kerbside.presets import (
-    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS, WATCHED_SITE_ID,
-    WEEK_END, WEEK_START,
+    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PARAMETER_SUFFIX, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS,
+    WATCHED_SITE_ID, WEEK_END, WEEK_START,
 )
 from kerbside.session import configure
 from kerbside.sources.csv_locale import write_csv_locale
@@ -36,8 +35,8 @@ from kerbside.sources.tables import read_table
 JOINED = ("datetime", *MEASURES, "traffic_pkw_total", "traffic_pkw_avg_speed")
 
 
-def _hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return env_jobs.all_sites_hourly(spark, data_dir).where(F.col("value").isNotNull())
+def _hourly_values(spark: SparkSession, data_dir: str, parameters=ALLOWED_PARAMETERS) -> DataFrame:
+    return env_jobs.all_sites_hourly(spark, data_dir, parameters=parameters).where(F.col("value").isNotNull())
 
 
 def daily_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def rolling_8h_mean(spark: SparkSession, data_dir: str, hours: int = 8) -> DataF
 def top_no2_hours(spark: SparkSession, data_dir: str, k: int = 5, parameter: str = "NO2") -> DataFrame:
     """The ``k`` hours with the highest hourly mean of ``parameter`` per site (ties: earlier first)."""
     w = Window.partitionBy("site_id").orderBy(F.col("value").desc(), F.col("datetime").asc())
-    return (_hourly_values(spark, data_dir).where(F.col("parameter") == parameter)
+    return (_hourly_values(spark, data_dir, [parameter + PARAMETER_SUFFIX])
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("site_id", F.col("rank").cast("int"), "datetime", "value"))
 
@@ -137,8 +136,7 @@ def sensor_outage_intervals(spark: SparkSession, data_dir: str, min_hours: int =
     """Runs of at least ``min_hours`` hours without a usable reading, per device and parameter."""
     env = (read_table(spark, data_dir, "env_readings")
            .where(F.col("device").isNotNull() & F.col("parameter").isin(list(parameters)))
-           .select("source_file", "pos", "device", "parameter", "timestamp", "value")
-           .transform(drop_copies))
+           .select("device", "parameter", "timestamp", "value"))
     t = iso_timestamp("timestamp")
     hours = (env.where(t.isNotNull() & is_number("value"))
              .select("device", strip_suffix(F.col("parameter")).alias("parameter"), floor_hour(t).alias("hour"))
@@ -149,7 +147,9 @@ def sensor_outage_intervals(spark: SparkSession, data_dir: str, min_hours: int =
 def densify_traffic(spark: SparkSession, data_dir: str, first_day: dt.date = PERIOD_START,
                     last_day: dt.date = PERIOD_END) -> DataFrame:
     """Every counting location on the period's hour grid, 0 cars where it has no hour."""
-    hourly = traffic_jobs.all_locations_hourly(spark, data_dir)
+    run = Run(spark, "densify_traffic", data_dir)
+    # Written once: the locations and the hours both come from it.
+    hourly = run.materialise(traffic_jobs.all_locations_hourly(run.spark, data_dir), "hourly")
     grid = entity_grid(hourly.select("locationName").distinct(), first_day, last_day)
     return densify(hourly, grid, keys=("locationName", "datetime"), defaults={"traffic_pkw_total": 0}).select(
         "locationName", "datetime", "traffic_pkw_total", "traffic_pkw_avg_speed")

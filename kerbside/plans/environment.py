@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
@@ -20,7 +20,7 @@ from kerbside.operators.cleaning import (
     ENVIRONMENT_CLEAN_CTES_SQL, SLICE_FILE_SQL, clean_environment, drop_copies, sql_list, environment_candidates, quarantine_environment,
     strip_suffix,
 )
-from kerbside.operators.geo import assign_sites, in_box, site_box_bounds
+from kerbside.operators.geo import assign_sites, in_box, site_box_bounds, with_site_ids
 from kerbside.operators.grid import densify, entity_grid, hour_grid, window_bounds
 from kerbside.operators.hourly import file_hour_means, merge_file_means, wide_from_file_means
 from kerbside.operators.columns import conform_columns
@@ -39,11 +39,11 @@ HOURLY_TYPES = {"datetime": "timestamp_ntz", **{m: "double" for m in MEASURES}}
 
 
 def _candidates(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
-                slice_files_only: bool = False) -> DataFrame:
+                slice_files_only: bool = False, parameters=ALLOWED_PARAMETERS) -> DataFrame:
     env = read_table(spark, data_dir, "env_readings")
     if slice_files_only:
         env = env.where(F.col("source_file").rlike(SLICE_FILE_PATTERN))
-    return environment_candidates(env, read_table(spark, data_dir, "sites"), tolerance=tolerance)
+    return environment_candidates(env, read_table(spark, data_dir, "sites"), parameters, tolerance)
 
 
 def filter_geo_box(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
@@ -69,9 +69,10 @@ def hourly_mean_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.select("site_id", "source_file", "hour", "parameter", "mean", "readings")
 
 
-def all_sites_hourly(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
+def all_sites_hourly(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
+                     parameters=ALLOWED_PARAMETERS) -> DataFrame:
     """Long hourly table of every site from all slice files: (site_id, datetime, parameter, value)."""
-    return merge_file_means(_all_sites_file_means(spark, data_dir, tolerance)).select(
+    return merge_file_means(_all_sites_file_means(spark, data_dir, tolerance, parameters)).select(
         "site_id", "datetime", "parameter", "value")
 
 
@@ -99,8 +100,9 @@ def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: st
     return out.select("site_id", "datetime", "parameter", "value")
 
 
-def _all_sites_file_means(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE) -> DataFrame:
-    return file_hour_means(clean_environment(_candidates(spark, data_dir, tolerance, slice_files_only=True)))
+def _all_sites_file_means(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
+                          parameters=ALLOWED_PARAMETERS) -> DataFrame:
+    return file_hour_means(clean_environment(_candidates(spark, data_dir, tolerance, True, parameters)))
 
 
 def pivot_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,20 +224,11 @@ def device_site_assignment(spark: SparkSession, data_dir: str, tolerance: float
     """Per device: readings, located readings, readings in any site box, and the sites hit."""
     readings = (read_table(spark, data_dir, "env_readings").where(F.col("device").isNotNull())
                 .select("source_file", "pos", "device", "lat", "lon").transform(drop_copies))
-    counts = readings.groupBy("device").agg(
+    return with_site_ids(readings, read_table(spark, data_dir, "sites"), tolerance).groupBy("device").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"))
-    hits = assign_sites(readings, read_table(spark, data_dir, "sites"), tolerance)
-    in_box = hits.select("source_file", "pos", "device").distinct().groupBy("device").agg(
-        F.count(F.lit(1)).alias("in_box"))
-    sites = hits.select("device", "site_id").distinct().groupBy("device").agg(
-        F.array_sort(F.collect_list("site_id")).alias("sites"))
-    return (
-        counts.join(in_box, "device", "left").join(sites, "device", "left")
-        .select("device", "readings", "located",
-                F.coalesce(F.col("in_box"), F.lit(0)).cast("bigint").alias("in_box"),
-                F.coalesce(F.col("sites"), F.array().cast("array<bigint>")).alias("sites"))
-    )
+        F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("located"),
+        F.count_if(F.size("site_ids") > 0).alias("in_box"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("site_ids")))).alias("sites"))
 
 
 # Reference SQL (DuckDB) of the environment queries, used by the tests to check the Spark jobs.
@@ -290,21 +283,30 @@ def hourly_reading_completeness(spark: SparkSession, data_dir: str, expected_per
     """Share of the expected ten-second readings behind each site's hourly value.
 
     Per (site, hour, parameter) of the clean readings from all slice files: readings counts the
-    distinct kept readings (NaN included), files the slice files they came from, and
-    completeness = readings / ``expected_per_hour`` (360 for a 10-second interval), so sparse
-    hours can be told from full ones before their means are used.
+    distinct kept readings (NaN included), files the slice files they came from, and devices the
+    devices that reported the parameter at the site on that day. Each of these owes
+    ``expected_per_hour`` readings (360 for a 10-second interval), so completeness = readings /
+    (devices * expected_per_hour) shows an hour in which one of several devices was silent.
     """
     clean = clean_environment(_candidates(spark, data_dir, slice_files_only=True))
+    same_day = Window.partitionBy("site_id", "parameter", F.to_date("datetime"))
     return (clean.groupBy("site_id", F.col("hour").alias("datetime"), "parameter")
-            .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct("source_file").alias("files"))
-            .withColumn("completeness", F.col("readings") / F.lit(float(expected_per_hour))))
+            .agg(F.count(F.lit(1)).alias("readings"), F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
+                 F.collect_set("device").alias("_devices"))
+            .withColumn("devices", F.greatest(F.lit(1), F.size(F.array_distinct(F.flatten(
+                F.collect_list("_devices").over(same_day))))).cast("bigint"))
+            .withColumn("completeness", F.col("readings") / (F.col("devices") * F.lit(float(expected_per_hour))))
+            .drop("_devices"))
 
 
 HOURLY_READING_COMPLETENESS_SQL = f"""WITH {ENVIRONMENT_CLEAN_CTES_SQL.replace(
     "FROM env_readings", f"FROM (SELECT * FROM env_readings WHERE {SLICE_FILE_SQL})", 1)}
-SELECT site_id, hour AS datetime, parameter, count(*) AS readings, count(DISTINCT source_file) AS files,
-       count(*) / 360.0 AS completeness
-FROM clean GROUP BY site_id, hour, parameter"""
+, d AS (SELECT site_id, parameter, CAST(hour AS DATE) AS day, greatest(1, count(DISTINCT device)) AS devices
+      FROM clean GROUP BY ALL),
+h AS (SELECT site_id, hour AS datetime, parameter, count(*) AS readings, count(DISTINCT source_file) AS files
+      FROM clean GROUP BY site_id, hour, parameter)
+SELECT h.*, d.devices, h.readings / (360.0 * d.devices) AS completeness
+FROM h JOIN d ON h.site_id = d.site_id AND h.parameter = d.parameter AND CAST(h.datetime AS DATE) = d.day"""
 
 SLICE_COVERAGE_SQL = f"""WITH site AS (SELECT lat, lon FROM sites WHERE site_id = {WATCHED_SITE_ID}),
 m AS (SELECT g.gateway || '/sensordata_environment_' || strftime(t.d, '%Y-%m-%d') || '_' || s.slice || '.json' AS file_name
