@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -17,7 +19,7 @@ SPACE = "▁"               # stands for a space inside pieces
 WORD = re.compile(rf"[ {SPACE}]*[^ {SPACE}]+(?:[ {SPACE}]+\Z)?|[ {SPACE}]+")
 THREADS = 2                    # per Python worker
 BATCH_CHARS = 1 << 17          # texts encoded at once
-KNOWN_WORDS = 50_000           # words remembered per worker
+KNOWN_WORDS = 75_000           # words remembered per worker, and as many older ones
 UNIGRAM, BPE = 1, 2
 
 
@@ -40,7 +42,8 @@ def build_tokenizer(model: bytes) -> Tokenizer:
     elif trainer.model_type == BPE:
         normal = {p.piece: p.score for p in proto.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
         core = models.BPE({p.piece: i for i, p in enumerate(proto.pieces)}, _merges(normal), fuse_unk=True,
-                          unk_token=proto.pieces[unknown].piece, byte_fallback=trainer.byte_fallback, ignore_merges=False)
+                          unk_token=proto.pieces[unknown].piece, byte_fallback=trainer.byte_fallback, ignore_merges=False,
+                          cache_capacity=0)  # no word is encoded twice in a row
     else:
         raise ValueError(f"model type {trainer.model_type} is neither unigram nor BPE")
     tokenizer = Tokenizer(core)
@@ -66,7 +69,11 @@ class Encoder:
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.tokenizer, self.original = build_tokenizer(model), SentencePieceProcessor(model_proto=model)
-        self.threads, self.ids, self.decoded, self.unlike = threads, {}, {}, set()
+        self.threads = threads
+        self.ids: dict[str, bytes] = {}    # 32-bit token ids of known words
+        self.older: dict[str, bytes] = {}
+        self.decoded: dict[str, str] = {}  # words that decode to another text
+        self.unlike: set[str] = set()      # words that the SentencePiece library encodes otherwise
         self.prefix = " " if proto.normalizer_spec.add_dummy_prefix else ""
         self.crossing = any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
 
@@ -83,22 +90,34 @@ class Encoder:
         return [w[1:] for w in found] if self.prefix else found
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words; keep the ids and the decoded text of each, and which differ from SentencePiece."""
-        if len(self.ids) > KNOWN_WORDS:  # words needed now are encoded again
-            self.forget()
-        new = list(words.difference(self.ids))
+        """Make ``words`` known: those seen lately are taken over, the others encoded.
+
+        When enough words are known, they become the older ones, and the older ones that did not come
+        up again since are dropped. So rare words leave and frequent words stay.
+        """
+        if len(self.ids) > KNOWN_WORDS:
+            self.older, self.ids = self.ids, {}
+            self.decoded = {w: d for w, d in self.decoded.items() if w in self.older}
+            self.unlike = {w for w in self.unlike if w in self.older}
+        missing = words.difference(self.ids)
+        again = missing.intersection(self.older)
+        self.ids.update((w, self.older[w]) for w in again)
+        new = list(missing.difference(again))
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.ids.update(zip(new, ids))
-        self.decoded.update(zip(new, self.tokenizer.decode_batch(ids, skip_special_tokens=False)))
+        self.ids.update((w, array("i", i).tobytes()) for w, i in zip(new, ids))
+        # Decoded in one go; word by word only if some word does not come back.
+        if self.tokenizer.decode(list(chain.from_iterable(ids)), skip_special_tokens=False) != self.prefix.join(new):
+            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            self.decoded.update((w, d) for w, d in zip(new, decoded) if w != d)
         original = self.original.encode(new, num_threads=self.threads)
         if ids != original:
             self.unlike.update(w for w, a, b in zip(new, ids, original) if a != b)
 
     def forget(self) -> None:
         """Free the memory of known words."""
-        self.ids, self.decoded, self.unlike = {}, {}, set()
+        self.ids, self.older, self.decoded, self.unlike = {}, {}, {}, set()
 
-    def encode_batch(self, texts: list[str]) -> Iterator[tuple[list[int], str, bool]]:
+    def encode_batch(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, bool]]:
         """Per text its token ids, the text decoded from them, and whether SentencePiece agrees."""
         start = 0
         while start < len(texts):
@@ -110,9 +129,10 @@ class Encoder:
             yield from map(self.look_up, split)
             start = end
 
-    def look_up(self, words: list[str]) -> tuple[list[int], str, bool]:
-        return (list(chain.from_iterable(map(self.ids.__getitem__, words))),
-                self.prefix.join(map(self.decoded.__getitem__, words)), self.unlike.isdisjoint(words) if self.unlike else True)
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, str, bool]:
+        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
+        decoded = words if self.decoded.keys().isdisjoint(words) else [self.decoded.get(w, w) for w in words]
+        return ids, self.prefix.join(decoded), not self.unlike or self.unlike.isdisjoint(words)
 
 
 @lru_cache(maxsize=2)
@@ -137,8 +157,11 @@ def tokenized(docs: DataFrame, model_file: str, threads: int = THREADS) -> DataF
             texts = [t or "" for t in batch.column(1).to_pylist()]
             found = list(encoder(model, threads).encode_batch(texts))
             ids, decoded = [f[0] for f in found], [f[1] for f in found]
+            counts = np.array([len(i) for i in ids], np.int32)
+            ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            values = np.concatenate([np.empty(0, np.int32), *ids])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()),
+                batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(counts),
                 pa.array(decoded, pa.string()), pa.array([a == b for a, b in zip(decoded, texts)], pa.bool_()),
                 pa.array([f[2] for f in found], pa.bool_())], names)
         encoder(model, threads).forget()  # the worker may wait long for its next task

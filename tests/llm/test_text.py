@@ -19,6 +19,17 @@ def test_tokens_match_sentencepiece_and_decode_to_the_text(spark):
     assert tokens.tokenized(empty(spark), MODEL).count() == 0
 
 
+def test_words_are_forgotten_and_learned_again(monkeypatch):
+    """Results do not depend on how many words are remembered; ``▁`` decodes to a space."""
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 2)
+    with open(MODEL, "rb") as file:
+        encoder = tokens.Encoder(file.read())
+    for text in ("one two three", "two ▁ four", "one two", "five ▁ six", "", "two three one ▁"):
+        ids, decoded, parity = next(encoder.encode_batch([text]))
+        assert parity and list(ids) == encoder.original.encode(text)
+        assert decoded == encoder.original.decode(encoder.original.encode(text))
+
+
 def test_unigram_model():
     """A tiny model made up for the test: no bytes, no dummy space, pieces scored singly."""
     proto = tokens.sentencepiece_model_pb2.ModelProto()
@@ -30,7 +41,7 @@ def test_unigram_model():
     encoder = tokens.Encoder(proto.SerializeToString())
     for text in ("ab", "ab ab", " a ba", "aab  b"):
         ids, decoded, parity = next(encoder.encode_batch([text]))
-        assert parity and ids == encoder.original.encode(text) and decoded == text
+        assert parity and list(ids) == encoder.original.encode(text) and decoded == text
 
 
 def test_licences_are_found_with_their_place(spark):
