@@ -18,6 +18,7 @@ from kerbside.operators.hourly import hourly_traffic
 from kerbside.operators.quality import check_hourly_frame, frame_summary, raise_on_failures
 from kerbside.plans.common import Run, fail_if_any
 from kerbside.presets import COUNTER_CHUNK_ROWS, WATCHED_LOCATIONS, WEEK_END, WEEK_START
+from kerbside.session import new_run
 from kerbside.sources.csv_locale import write_csv_locale
 from kerbside.sources.tables import read_table
 
@@ -157,10 +158,14 @@ def traffic_hourly_sparse(spark: SparkSession, data_dir: str, week_start: dt.dat
 
 
 def sink_csv_locale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the dense weekly traffic table in the export dialect; return the written lines."""
+    """Write the dense weekly traffic table in the export dialect; return the written lines.
+
+    Each run has its own folder below ``out_dir``, so writing again succeeds and the lines returned
+    are the new output's alone; earlier outputs stay.
+    """
     from kerbside.sources.csv_locale import read_text_lines
 
-    run = Run(spark, "sink_csv_locale", data_dir, out_dir)
+    run = Run(spark, "sink_csv_locale", data_dir, new_run(out_dir) if out_dir else None)
     dense = traffic_hourly_dense(run.spark, data_dir, out_dir=run.path("dense"))
     write_csv_locale(dense, run.path("csv"), sort_by=["datetime"], single_file=True)
     return read_text_lines(run.spark, run.path("csv")).select("line_no", "line")

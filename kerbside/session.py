@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Layout version of stable state folders; a new layout never resumes state of an older one.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 # Settings every job assumes. A zone-less clock needs a fixed session zone: hour
 # truncation and date parts of TIMESTAMP_NTZ values must not move with daylight saving.
@@ -52,6 +52,11 @@ def dataset_key(data_dir: str) -> str:
     return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
+def new_run(folder: str) -> str:
+    """A path for one more run's outputs below ``folder``."""
+    return f"{folder.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None,
                fresh: bool = True) -> str:
     """Folder for a job's outputs: ``out_dir`` if given, else below the checkpoint root.
@@ -62,4 +67,4 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None
     if out_dir:
         return out_dir.rstrip("/")
     base = f"{checkpoint_root(spark)}/kerbside/{job}/{dataset_key(data_dir)}"
-    return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else f"{base}/state-{STATE_LAYOUT}"
+    return new_run(base) if fresh else f"{base}/state-{STATE_LAYOUT}"

@@ -11,8 +11,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.cleaning import clean_environment, drop_copies
+from kerbside.operators.cleaning import NO_DATE, clean_environment, drop_copies
 from kerbside.operators.geo import assign_sites
+from kerbside.operators.joins import bounded_broadcast
 from kerbside.presets import ALLOWED_PARAMETERS, BOX_TOLERANCE
 from kerbside.functions import is_number, iso_timestamp, number_value
 from kerbside.session import configure, job_folder
@@ -21,6 +22,7 @@ from kerbside.sources.tables import read_table
 from kerbside.streaming.state import latest_days, read_optional, read_versions, stream_source, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 1 << 40  # slice files worked on at once by the incremental job
 RESULT_SCHEMA = "site_id bigint, datetime timestamp_ntz, parameter string, value double"
 
 
@@ -53,14 +55,34 @@ def finish_hours(partials: DataFrame) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, folder: str, version: int) -> None:
-    """Rewrite, as version ``version``, every day the partials of that version touch."""
+    """Rewrite, as version ``version``, every day the partials of that version touch.
+
+    A file that was worked out anew counts with its latest partials only.
+    """
     partials = read_versions(spark, f"{folder}/partials")
+    if partials is None:
+        return
     days = [r["day"] for r in partials.where(F.col("v") == version).select("day").distinct().collect()]
     if days:
-        hours = finish_hours(partials.where(F.col("day").isin(days)).drop("v"))
+        touched = partials.where(F.col("day").isin(days))
+        newest = touched.groupBy("source_file").agg(F.max("v").alias("v"))
+        hours = finish_hours(touched.join(newest, ["source_file", "v"], "left_semi").drop("v"))
         write_version(hours, f"{folder}/hourly", version, partition_by=("day",))
 
 
+def _add_files(rows: DataFrame, sites: DataFrame, tolerance: float, folder: str, version: int) -> None:
+    """Bring the hourly table up to date with whole slice files, given all their readings."""
+    # Two outputs read the candidates; what is lost with an executor is computed again.
+    cand = _typed(drop_copies(rows), sites, tolerance).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp").distinct(),
+                      f"{folder}/quarantine", version)
+        write_version(file_partials(clean_environment(cand)), f"{folder}/partials", version, partition_by=("day",))
+    finally:
+        cand.unpersist()
+    _refresh(rows.sparkSession, folder, version)
+
+
 def _result(spark: SparkSession, folder: str) -> DataFrame:
     table = latest_days(spark, f"{folder}/hourly")
     if table is None:
@@ -68,38 +90,41 @@ def _result(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("site_id", "datetime", "parameter", "value")
 
 
+def process_environment_batch(batch: DataFrame, batch_id: int, folder: str, sites: DataFrame,
+                              tolerance: float = BOX_TOLERANCE) -> None:
+    """One micro-batch: keep its readings and work out anew every slice file that it touches.
+
+    Readings are stored by the day in their file's name, so only the touched days are read again.
+    Copies are dropped within a file, whichever batch they came in.
+    """
+    spark = batch.sparkSession
+    slice_day = F.coalesce(F.try_to_date(F.regexp_extract("source_file", SLICE_FILE_PATTERN, 2)), F.lit(NO_DATE).cast("date"))
+    write_version(_prefilter(batch).withColumn("slice_day", slice_day), f"{folder}/rows", batch_id,
+                  partition_by=("slice_day",))
+    rows = read_versions(spark, f"{folder}/rows")
+    if rows is None:
+        return
+    new = rows.where(F.col("v") == batch_id)
+    days = [r["slice_day"] for r in new.select("slice_day").distinct().collect()]
+    if days:
+        whole = rows.where(F.col("slice_day").isin(days)).join(new.select("source_file").distinct(), "source_file", "left_semi")
+        _add_files(whole.drop("v", "slice_day"), sites, tolerance, folder, batch_id)
+
+
 def streaming_environment_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                  files_per_batch: int = 1, tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Hourly site means from environment readings read as a stream, late readings included.
 
-    Repeated (source_file, pos) rows are dropped across batches by streaming de-duplication
-    (RocksDB state in the checkpoint); kept readings with invalid timestamps go to
-    ``quarantine``. Returns the hourly table once all input is consumed.
+    Readings may arrive in any order and repeatedly. Kept readings with invalid timestamps go to
+    ``quarantine`` (a file's latest version counts). Returns the hourly table once all input is consumed.
     """
     configure(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     folder = state_dir or job_folder(spark, "streaming_environment_hourly", data_dir, fresh=False)
     sites = read_table(spark, data_dir, "sites")
     source = stream_source(spark, data_dir, "env_readings", files_per_batch)
-    source = source.where(F.col("source_file").rlike(SLICE_FILE_PATTERN))
-    unique = _prefilter(source).dropDuplicates(["source_file", "pos"])
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        # Two outputs read the batch; keep it once so the stateful de-duplication runs once.
-        cand = _typed(batch, sites, tolerance).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
-                          .distinct(), f"{folder}/quarantine", batch_id)
-            write_version(file_partials(clean_environment(cand)), f"{folder}/partials", batch_id,
-                          partition_by=("day",))
-        finally:
-            cand.unpersist()
-        _refresh(s, folder, batch_id)
-
-    query = (unique.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
+    query = (source.where(F.col("source_file").rlike(SLICE_FILE_PATTERN)).writeStream
+             .foreachBatch(lambda batch, batch_id: process_environment_batch(batch, batch_id, folder, sites, tolerance))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return _result(spark, folder)
 
@@ -143,40 +168,55 @@ def streaming_environment_watermarked(spark: SparkSession, data_dir: str, state_
         else spark.createDataFrame([], RESULT_SCHEMA)
 
 
+def next_files(pending: DataFrame, batch_bytes: int) -> DataFrame | None:
+    """The files of the earliest days of arrival that together stay within ``batch_bytes``.
+
+    At least one day's files, so that every run gets on; None when nothing is pending. Only the
+    bytes per day reach the driver. Files without a time of arrival come first.
+    """
+    arrived = F.to_date("received_at")
+    days = pending.groupBy(arrived.alias("day")).agg(F.sum("size_bytes").alias("size")).orderBy("day").collect()
+    if not days:
+        return None
+    last, total = days[0]["day"], days[0]["size"] or 0
+    for day in days[1:]:
+        total += day["size"] or 0
+        if total > batch_bytes:
+            break
+        last = day["day"]
+    due = arrived.isNull() if last is None else arrived.isNull() | (arrived <= F.lit(last))
+    return pending.where(due).select("file_name").distinct()
+
+
 def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                   files_per_batch: int = 32, max_batches: int | None = None,
+                                   batch_bytes: int = BATCH_BYTES, max_batches: int | None = None,
                                    tolerance: float = BOX_TOLERANCE) -> DataFrame:
     """Keep the all-site hourly table current as slice files arrive (received_at order).
 
-    Each batch takes the next unprocessed files, writes their per-file partial sums, rewrites
-    the days they touch, and records the files as processed last. After a stop the next run
-    redoes the unrecorded batch under the same id, so nothing is counted twice.
-    ``max_batches`` bounds one run (None: until every file is processed).
+    Each batch takes the next unprocessed files, as many days of arrival as ``batch_bytes`` holds,
+    writes their per-file partial sums, rewrites the days they touch, and records the files as
+    processed last. After a stop the next run redoes the unrecorded batch under the same id, so
+    nothing is counted twice. ``max_batches`` bounds one run (None: until every file is processed).
     """
     configure(spark)
     folder = state_dir or job_folder(spark, "environment_hourly_incremental", data_dir, fresh=False)
     files = (read_table(spark, data_dir, "env_files").where(F.col("file_name").rlike(SLICE_FILE_PATTERN))
-             .select("file_name", "received_at"))
+             .select("file_name", "received_at", "size_bytes"))
     env = read_table(spark, data_dir, "env_readings")
     sites = read_table(spark, data_dir, "sites")
     done = 0
     while max_batches is None or done < max_batches:
         processed = read_versions(spark, f"{folder}/processed")
         pending = files if processed is None else files.join(processed.select("file_name"), "file_name", "left_anti")
-        names = [r["file_name"] for r in pending.orderBy("received_at", "file_name").limit(files_per_batch).collect()]
-        if not names:
+        chosen = next_files(pending, batch_bytes)
+        if chosen is None:
             break
         batch_id = 0 if processed is None else (processed.agg(F.max("v")).first()[0] + 1)
-        rows = drop_copies(_prefilter(env.where(F.col("source_file").isin(names))))
-        cand = _typed(rows, sites, tolerance).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_version(cand.where(F.col("datetime").isNull()).select("source_file", "pos", "timestamp")
-                          .distinct(), f"{folder}/quarantine", batch_id)
-            write_version(file_partials(clean_environment(cand)), f"{folder}/partials", batch_id,
-                          partition_by=("day",))
-        finally:
-            cand.unpersist()
-        _refresh(spark, folder, batch_id)
-        write_version(spark.createDataFrame([(n,) for n in names], "file_name string"), f"{folder}/processed", batch_id)
+        # Written first: files listed while the batch runs wait for the next one.
+        write_version(chosen, f"{folder}/chosen", batch_id)
+        names = read_versions(spark, f"{folder}/chosen").where(F.col("v") == batch_id).select("file_name")
+        rows = _prefilter(env).join(bounded_broadcast(names.withColumnRenamed("file_name", "source_file")), "source_file", "left_semi")
+        _add_files(rows, sites, tolerance, folder, batch_id)
+        write_version(names, f"{folder}/processed", batch_id)
         done += 1
     return _result(spark, folder)

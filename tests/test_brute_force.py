@@ -61,8 +61,9 @@ def test_location_variants_match_python_folding(spark, sf):
     assert got == want and any(not e for _, e in got.values())
 
 
-def test_sink_lines_read_back_to_the_table(spark, sf):
-    lines = traffic.sink_csv_locale(spark, sf)
+def test_sink_lines_read_back_to_the_table(spark, sf, scratch):
+    traffic.sink_csv_locale(spark, sf, out_dir=scratch)
+    lines = traffic.sink_csv_locale(spark, sf, out_dir=scratch)  # written again: the new output stands alone
     table = {r.datetime.strftime("%Y-%m-%d %H:%M:%S"): (r.traffic_pkw_total, r.traffic_pkw_avg_speed)
              for r in traffic.traffic_hourly_dense(spark, sf).collect()}
     rows = lines.orderBy("line_no").collect()

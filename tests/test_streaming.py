@@ -64,8 +64,10 @@ def test_environment_stream_equals_batch(spark, small, scratch):
 
 def test_incremental_files_equal_batch_after_a_stop(spark, small, scratch):
     batch = rows(all_sites_hourly(spark, small), ENV_KEYS)
-    environment_hourly_incremental(spark, small, state_dir=scratch, files_per_batch=20, max_batches=2)
-    done = rows(environment_hourly_incremental(spark, small, state_dir=scratch, files_per_batch=30), ENV_KEYS)
+    environment_hourly_incremental(spark, small, state_dir=scratch, batch_bytes=1, max_batches=2)
+    recorded = spark.read.parquet(f"{scratch}/processed").select("file_name").count()
+    assert 0 < recorded < spark.read.parquet(f"{small}/env_files.parquet").count() / 2
+    done = rows(environment_hourly_incremental(spark, small, state_dir=scratch), ENV_KEYS)
     assert_same(done, batch)
     assert_same(rows(environment_hourly_incremental(spark, small, state_dir=scratch), ENV_KEYS), batch)
 
