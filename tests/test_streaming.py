@@ -72,6 +72,13 @@ def test_incremental_files_equal_batch_after_a_stop(spark, small, scratch):
     assert_same(rows(environment_hourly_incremental(spark, small, state_dir=scratch), ENV_KEYS), batch)
 
 
+def test_environment_jobs_on_tables_with_nulls_and_repeated_rows(spark, data_root, scratch):
+    odd = os.path.join(data_root, "odd")
+    batch = rows(all_sites_hourly(spark, odd), ENV_KEYS)
+    assert_same(rows(environment_hourly_incremental(spark, odd, state_dir=f"{scratch}/files"), ENV_KEYS), batch)
+    assert_same(rows(streaming_environment_hourly(spark, odd, state_dir=f"{scratch}/stream"), ENV_KEYS), batch)
+
+
 def test_watermarked_stream_emits_final_hours_only(spark, small, scratch):
     from kerbside.streaming.environment import streaming_environment_watermarked
 
