@@ -1,8 +1,9 @@
 """Toxic documents and the sentences that make them so.
 
 A document is toxic if any of its sentences is (noisy-or): its score is one minus the product of
-the sentences' chances to be harmless. Only documents carry labels; training finds sentence
-evidence that explains them.
+the sentences' chances to be harmless. Only evidence counts: a sentence without any leaves the
+score as it is, so no text becomes toxic by its length. Only documents carry labels; training
+finds sentence evidence that explains them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ TRAINED_CHARS = 100_000
 MIN_TRAINED_DOCUMENTS = 3      # features in fewer sampled documents are not learned
 STEPS = 120
 LEAST_EVIDENCE = 1.0           # toxic documents that a feature must explain to be learned
-HARMLESS = -10.0               # log-odds of a sentence without evidence
+TELLING = 2.0                  # times as common in sentences of toxic documents: other words are no evidence
+HARMLESS = -10.0               # log-odds that evidence must outweigh to make a sentence toxic
+NO_DOUBT = math.log1p(math.exp(HARMLESS))  # taken off every sentence's doubt, so that none is left without evidence
 THRESHOLD = 0.5
 
 # Sentences end at these characters; other ASCII characters that are no letters part words.
@@ -65,7 +68,8 @@ def plain_sentences(text: str) -> list[str]:
 def fit(texts: list[str], labels: list[int]) -> Model:
     """Weights of sentence features that explain document labels through noisy-or, by Adam.
 
-    Weights are never negative: a word may accuse a sentence, and no other word excuses it.
+    Weights are never negative: a word may accuse a sentence, and no other word excuses it. Words
+    about as common in harmless documents get none, or the many sentences of a book would add up.
     """
     y = np.array(labels, float)
     sentences = [[[f for w in set(s.split()) for f in features(w)] for s in plain_sentences(t)] for t in texts]
@@ -75,16 +79,20 @@ def fit(texts: list[str], labels: list[int]) -> Model:
     doc = np.array([d for d, _ in cells], np.int64)
     row = np.repeat(np.arange(len(cells)), [len(f) for _, f in cells])
     column = np.array([f for _, found in cells for f in found], np.int64)
+    toxic = y[doc] == 1
+    often = [np.bincount(column, of[row], len(index)) / max(1, of.sum()) for of in (~toxic, toxic)]
+    telling = often[1] > TELLING * often[0]
     w, mean, square = (np.zeros(len(index)) for _ in range(3))
     penalty = LEAST_EVIDENCE / max(1, len(y))
+    unexplained = np.maximum(1, np.bincount(doc, minlength=len(y))) * NO_DOUBT  # sentences share the blame equally at first
     for step in range(1, STEPS + 1 if len(index) else 1):
         z = np.clip(HARMLESS + np.bincount(row, w[column], len(cells)), -30, 30)
         p = 1 / (1 + np.exp(-z))
-        harmless = np.exp(-np.bincount(doc, np.logaddexp(0, z), len(y)))
-        blame = np.where(y == 1, -harmless / np.maximum(1 - harmless, 1e-12), 1.0)
+        doubt = np.bincount(doc, np.logaddexp(0, z) - NO_DOUBT, len(y))
+        blame = np.where(y == 1, -1 / np.expm1(np.clip(doubt, unexplained, 700)), 1.0)
         gradient = np.bincount(column, (blame[doc] * p)[row], len(index)) / len(y) + penalty
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        w = np.maximum(0, w - 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6))
+        w = np.maximum(0, w - 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)) * telling
     return {f: float(w[i]) for f, i in index.items() if abs(w[i]) > 0.01}
 
 
@@ -101,8 +109,10 @@ def sentence_scores(text: str | None, weights: WordWeights) -> tuple[float, list
     """A text's score, and start, end and score of its offending sentences (in characters)."""
     doubt, offending, start = 0.0, [], 0
     for sentence in plain_sentences(text or ""):
-        evidence = HARMLESS + sum(map(weights.__getitem__, set(sentence.split())))
-        doubt += math.log1p(math.exp(evidence)) if evidence < 30 else evidence
+        found = sum(map(weights.__getitem__, set(sentence.split())))
+        evidence = HARMLESS + found
+        if found:
+            doubt += (math.log1p(math.exp(evidence)) if evidence < 30 else evidence) - NO_DOUBT
         if evidence >= 0:
             offending.append((start, start + len(sentence), 1 / (1 + math.exp(-min(evidence, 700)))))
         start += len(sentence) + 1

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from kerbside.llm import mixing, quality, sharding, toxicity
 from tests.llm.rows import documents, empty, prose
@@ -110,6 +111,19 @@ def test_toxicity_on_held_out_documents_and_their_sentences(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in scores) and len(scores) == documents(spark).count()
 
 
+def test_length_alone_makes_no_text_toxic():
+    import random
+    rng = random.Random(4)
+    clean = [". ".join("the " + prose(rng, 7) for _ in range(9)) for _ in range(400)]
+    model = toxicity.fit([t + ". You blockhead." if i % 2 else t for i, t in enumerate(clean)], [i % 2 for i in range(400)])
+    weights = toxicity.WordWeights(model)
+    book = ". ".join("the " + prose(rng, 3) for _ in range(100_000)) + "."
+    for text in (book, "3.14 " * 100_000, "." * 100_000):
+        assert toxicity.sentence_scores(text, weights) == (pytest.approx(0, abs=0.1), [])
+    score, offending = toxicity.sentence_scores(book + " You blockhead.", weights)
+    assert score >= 0.5 and len(offending) == 1
+
+
 def test_missing_labels_and_empty_tables(spark):
     docs, none = documents(spark), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert quality.train_quality(docs, none) is None
