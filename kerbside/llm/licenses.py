@@ -11,7 +11,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbside.llm.license_templates import TEMPLATES
+from kerbside.llm.license_templates import NAMES, TEMPLATES, VARIANTS
 
 GRAM_WORDS = 3
 WINDOW = 3                     # any match of GRAM_WORDS + WINDOW - 1 = 5 words shares a fingerprint
@@ -31,12 +31,18 @@ class Match(NamedTuple):
     end: int
 
 
+def telling_words(words: Sequence[str]) -> set[str]:
+    """Names, variants and version numbers: the words that tell licences apart."""
+    return {w for w in words if w in NAMES or any(map(str.isdigit, w))}
+
+
 class TemplateIndex:
     """Words of every template and an inverted index from its fingerprints to their places."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [TOKEN.findall(text.lower()) for _, text in templates]
+        self.telling = [telling_words(words) for words in self.words]
         self.places: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for template, words in enumerate(self.words):
             for at in winnow(words):
@@ -75,7 +81,8 @@ def align(template: list[str], words: list[str], offset: int) -> tuple[int, int,
 
 
 def find_licenses(text: str | None, index: TemplateIndex, min_coverage: float = MIN_COVERAGE) -> list[Match]:
-    """Every place where a text has ``min_coverage`` of a template's words in order.
+    """Every place where a text has ``min_coverage`` of a template's words in order, and all those
+    that tell its licence from others.
 
     Of overlapping matches the one with more matching words is reported.
     """
@@ -96,8 +103,14 @@ def find_licenses(text: str | None, index: TemplateIndex, min_coverage: float =
             if seen is not None and offset - seen <= BAND // 2:
                 continue  # the band around the last diagonal covers this one
             seen = offset
-            count, first, last = align(index.words[template], words, offset)
-            if count >= min_coverage * len(index.words[template]):
+            template_words, telling = index.words[template], index.telling[template]
+            if not telling.issubset(words[max(0, offset - BAND):max(0, offset + len(template_words) + BAND)]):
+                continue
+            count, first, last = align(template_words, words, offset)
+            if count < min_coverage * len(template_words):
+                continue
+            there = set(words[first:last + 1])
+            if telling <= there and not (there & VARIANTS) - telling:
                 found.append((count, -first, last, template))
     taken: list[tuple[int, int]] = []
     matches = []

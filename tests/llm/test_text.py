@@ -62,6 +62,19 @@ def test_licences_are_found_with_their_place(spark):
     assert licenses.licenses_in(empty(spark)).count() == 0
 
 
+def test_related_licences_are_told_apart():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    gnu = "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License " \
+          "as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+    notices = {gnu.format("This program", "", "2"): ["GPL-2.0"], gnu.format("This library", "Lesser ", "2.1"): ["LGPL-2.1"],
+               gnu.format("This program", "", "7"): [], "Released under the old License.": [],
+               "under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+               "Licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"], "Licensed under the Mozilla Public License, version 1.1": ["MPL-1.1"]}
+    notices |= {text: [name] for name, text in licenses.TEMPLATES}
+    for notice, names in notices.items():
+        assert [m.license for m in licenses.find_licenses(f"Before it. {notice} After it.", index)] == names, notice
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p><a href='no'>";</script></head><body><!-- ad <p> -->
 <nav><a href="/home?a=1&amp;b=2">Home</a></nav><p>Caf&eacute;  <b>one</b>
 two<br>three 1 < 2<img src=pic.png></body>"""
