@@ -1,9 +1,9 @@
-"""Licence notices in documents: winnowed fingerprints pick candidates, alignment confirms them."""
+"""Licence notices in documents: shared word n-grams pick candidates, alignment confirms them."""
 
 from __future__ import annotations
 
+import math
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from kerbside.llm.license_templates import NAMES, TEMPLATES, VARIANTS
 
-GRAM_WORDS = 3
-WINDOW = 3                     # any match of GRAM_WORDS + WINDOW - 1 = 5 words shares a fingerprint
+GRAM_WORDS = 3                 # fewer for templates where the words that may be missing can break all of these
 BAND = 8                       # words that a match may have gained or lost against its template
 MIN_COVERAGE = 0.8             # of the template's words
 
@@ -37,24 +36,29 @@ def telling_words(words: Sequence[str]) -> set[str]:
 
 
 class TemplateIndex:
-    """Words of every template and an inverted index from its fingerprints to their places."""
+    """Words of every template and an inverted index from all its n-grams to their places."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]]):
+    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float = MIN_COVERAGE):
         self.names = [name for name, _ in templates]
         self.words = [TOKEN.findall(text.lower()) for _, text in templates]
         self.telling = [telling_words(words) for words in self.words]
         self.places: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for template, words in enumerate(self.words):
-            for at in winnow(words):
-                self.places[tuple(words[at:at + GRAM_WORDS])].append((template, at))
-        self.first_words = {gram[0] for gram in self.places}
+            size = gram_words(len(words), min_coverage)
+            for at in range(len(words) - size + 1):
+                self.places[tuple(words[at:at + size])].append((template, at))
+        self.sizes: dict[str, set[int]] = defaultdict(set)
+        for gram in self.places:
+            self.sizes[gram[0]].add(len(gram))
 
 
-def winnow(words: list[str]) -> list[int]:
-    """Places of the word n-grams with the smallest hash in each window of neighbours."""
-    hashes = [zlib.crc32(" ".join(words[i:i + GRAM_WORDS]).encode()) for i in range(len(words) - GRAM_WORDS + 1)]
-    windows = range(max(1, len(hashes) - WINDOW + 1)) if hashes else ()
-    return sorted({min(range(i, min(i + WINDOW, len(hashes))), key=lambda j: (hashes[j], -j)) for i in windows})
+def gram_words(words: int, min_coverage: float) -> int:
+    """Length of the n-grams of a template: some run of its words is as long in every match.
+
+    The words that may be missing part the others into runs, and the longest has at least their mean length.
+    """
+    missing = words - math.ceil(min_coverage * words)
+    return max(1, min(GRAM_WORDS, math.ceil((words - missing) / (missing + 1))))
 
 
 def align(template: list[str], words: list[str], offset: int) -> tuple[int, int, int]:
@@ -86,23 +90,16 @@ def find_licenses(text: str | None, index: TemplateIndex, min_coverage: float =
 
     Of overlapping matches the one with more matching words is reported.
     """
-    lower = (text or "").lower()
-    if not any(w in lower for w in index.first_words):
-        return []
     spans = [(m[0], m.start(), m.end()) for m in TOKEN.finditer(text or "")]
     words = [w.lower() for w, _, _ in spans]
     diagonals: dict[int, set[int]] = defaultdict(set)
     for at, word in enumerate(words):
-        if word in index.first_words:
-            for template, place in index.places.get(tuple(words[at:at + GRAM_WORDS]), ()):
+        for size in index.sizes.get(word, ()):
+            for template, place in index.places.get(tuple(words[at:at + size]), ()):
                 diagonals[template].add(at - place)
     found = []
     for template, offsets in diagonals.items():
-        seen = None
         for offset in sorted(offsets):
-            if seen is not None and offset - seen <= BAND // 2:
-                continue  # the band around the last diagonal covers this one
-            seen = offset
             template_words, telling = index.words[template], index.telling[template]
             if not telling.issubset(words[max(0, offset - BAND):max(0, offset + len(template_words) + BAND)]):
                 continue
@@ -132,7 +129,7 @@ def licenses_in(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATE
                                 ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TemplateIndex(templates)
+        index = TemplateIndex(templates, min_coverage)
         for batch in batches:
             found = [[m._asdict() for m in find_licenses(t.as_py(), index, min_coverage)] for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kinds)], ["doc_id", "licenses"])

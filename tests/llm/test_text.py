@@ -1,4 +1,5 @@
 import gzip
+import itertools
 import os
 
 import pytest
@@ -62,6 +63,19 @@ def test_licences_are_found_with_their_place(spark):
     assert licenses.licenses_in(empty(spark)).count() == 0
 
 
+def test_notices_with_missing_or_changed_words_are_found():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    assert [m.license for m in licenses.find_licenses("Released under MIT License", index)] == ["MIT"]
+    for template, words in enumerate(index.words):
+        plain = [i for i, w in enumerate(words) if w not in index.telling[template]]
+        missing = int(len(words) * (1 - licenses.MIN_COVERAGE) + 1e-9)
+        if len(words) <= 16:
+            for gone in itertools.combinations(plain, missing):
+                for put in ("", "x"):
+                    text = " ".join(put if i in gone else w for i, w in enumerate(words))
+                    assert licenses.find_licenses(text, index), text
+
+
 def test_related_licences_are_told_apart():
     index = licenses.TemplateIndex(licenses.TEMPLATES)
     gnu = "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License " \
