@@ -7,7 +7,6 @@ shards; balancing and rebalancing only edit that table, and every edit is a new
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,14 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.common import written
 from kerbside.llm.running_totals import with_total_before
+from kerbside.streaming.state import read_versions, write_version
 
 SLOTS = 8192
 SHARDS = 8
 PARTS_PER_SLOT = 32            # a slot that holds one huge group of copies is numbered in parts
 
+SLACK = 0.01                   # of a fair share: shards above it by less keep their slots
+
 MAP_SCHEMA = "version int, slot int, shard int, bytes bigint, dealt_out boolean"
 
 
@@ -54,45 +56,69 @@ def balanced_map(sizes: dict[int, int], shards: int = SHARDS, slots: int = SLOTS
     return placed
 
 
-def with_new_shard(placed: dict[int, int], sizes: dict[int, int]) -> dict[int, int]:
-    """The map edited for one more shard: every old shard hands over what it has above the new
-    fair share, and no slot moves between old shards."""
-    members = defaultdict(list)
+def rebalanced(placed: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
+    """The map edited for new sizes or another number of shards: shards hand over what they have
+    above the fair share. New shards take it, if there are any, and else the lightest ones."""
+    fair, old = sum(sizes.values()) / shards, max(placed.values()) + 1
+    load, moving = [0] * max(old, shards), []
     for slot, shard in placed.items():
-        members[shard].append(slot)
-    new, edited = len(members), dict(placed)
-    fair = sum(sizes.values()) / (new + 1)
-    for slots in members.values():
-        over = sum(sizes.get(s, 0) for s in slots) - fair
-        for slot in sorted(slots, key=lambda s: (-sizes.get(s, 0), s)):
-            if 0 < sizes.get(slot, 0) <= over:
-                edited[slot], over = new, over - sizes[slot]
+        load[shard] += sizes.get(slot, 0)
+    crowded = {shard for shard in range(shards) if load[shard] > (1 + SLACK) * fair}
+    for slot in sorted(placed, key=lambda s: (-sizes.get(s, 0), s)):
+        shard, size = placed[slot], sizes.get(slot, 0)
+        if shard >= shards or shard in crowded and 0 < size <= load[shard] - fair:
+            moving.append(slot)
+            load[shard] -= size
+    edited = dict(placed)
+    lightest = [(load[shard], shard) for shard in range(old if old < shards else 0, shards)]
+    heapq.heapify(lightest)
+    for slot in moving:
+        total, edited[slot] = lightest[0]
+        heapq.heapreplace(lightest, (total + sizes.get(slot, 0), edited[slot]))
     return edited
 
 
-def stored_map(spark: SparkSession, version: int, placed: dict[int, int], sizes: dict[int, int],
-               dealt_out: Iterable[int] = ()) -> DataFrame:
-    """Write a version of the map to the shared folder: one row per slot."""
-    heavy = set(dealt_out)
-    rows = [(version, slot, shard, sizes.get(slot, 0), slot in heavy) for slot, shard in sorted(placed.items())]
-    return written(spark.createDataFrame(rows, MAP_SCHEMA), f"slot-map-v{version}")
+def latest_map(spark: SparkSession, map_dir: str | None) -> tuple[int, dict[int, int], set[int]]:
+    """Version, slot to shard, and dealt-out slots of the latest map in ``map_dir``; version 0 if there is none."""
+    maps = read_versions(spark, map_dir, "version") if map_dir else None
+    if maps is None:
+        return 0, {}, set()
+    version = maps.agg(F.max("version")).first()[0]
+    rows = maps.where(F.col("version") == version).collect()  # one row per slot
+    return version, {r["slot"]: r["shard"] for r in rows}, {r["slot"] for r in rows if r["dealt_out"]}
 
 
-def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
+def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
+            map_dir: str | None = None) -> DataFrame:
     """Deal every row of ``docs`` to a shard so that shards have near equal bytes.
 
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` (place within the shard, from 0
     without gaps), ``virtual_slot`` and ``map_version``. Null texts count as empty. Copies of a text
     stay together unless they alone are heavier than a shard should be.
+
+    ``map_dir`` keeps the versions of the map. A later run starts from the latest one, moves only the
+    slots that balance or another number of shards asks for, and adds the edited map as the next version.
     """
     spark, rows = docs.sparkSession, written(sized(docs), "sizes")
-    placed_rows = with_slots(rows, slots=slots)
+    version, before, dealt_out = latest_map(spark, map_dir)
+    if before and len(before) != slots:
+        raise ValueError(f"the map in {map_dir} has {len(before)} slots, not {slots}")
+    placed_rows = with_slots(rows, sorted(dealt_out), slots)
     sizes = slot_bytes(placed_rows)
-    heavy = [slot for slot, size in sizes.items() if size * shards > sum(sizes.values()) and len(sizes) > shards]
+    heavy = {slot for slot, size in sizes.items() if size * shards > sum(sizes.values()) and len(sizes) > shards} - dealt_out
     if heavy:
-        placed_rows = with_slots(rows, heavy, slots)
+        placed_rows = with_slots(rows, sorted(heavy | dealt_out), slots)
         sizes = slot_bytes(placed_rows)
-    slot_map = stored_map(spark, 1, balanced_map(sizes, shards, slots), sizes, heavy)
+    if before:  # twice, as new shards may leave old ones uneven
+        placed = rebalanced(rebalanced(before, sizes, shards), sizes, shards)
+    else:
+        placed = balanced_map(sizes, shards, slots)
+    changed = bool(heavy) or placed != before
+    version += changed
+    slot_map = spark.createDataFrame([(version, slot, shard, sizes.get(slot, 0), slot in heavy | dealt_out)
+                                      for slot, shard in sorted(placed.items())], MAP_SCHEMA)
+    if map_dir and changed:
+        write_version(slot_map.coalesce(1), map_dir, version, "version")
     # One row per slot: the map can always be broadcast.
     located = placed_rows.join(F.broadcast(slot_map.select(F.col("slot").alias("virtual_slot"), "shard",
                                                            F.col("version").alias("map_version"))), "virtual_slot")

@@ -57,12 +57,28 @@ def test_shards_are_near_equal_and_numbered_without_gaps(spark):
 def test_new_shard_takes_slots_only_into_itself():
     sizes = {s: 10 + s % 7 for s in range(1000)}
     before = sharding.balanced_map(sizes, 4, 1000)
-    after = sharding.with_new_shard(before, sizes)
+    after = sharding.rebalanced(before, sizes, 5)
     assert all(after[s] in (before[s], 4) for s in before)
     load = [sum(sizes[s] for s in after if after[s] == shard) for shard in range(5)]
     assert max(load) < 1.05 * min(load)
 
 
+def test_grown_corpus_keeps_its_shards(spark, scratch):
+    def run(rows, shards):
+        docs = spark.range(rows).selectExpr("id doc_id", "repeat(cast(id as string), if(id < 6000, cast(1 + id % 50 as int), 700)) text")
+        found = sharding.sharded(docs, shards, 512, f"{scratch}/map").collect()
+        load = defaultdict(int)
+        for r in found:
+            load[r.shard] += r.size
+        assert len(load) == shards and max(load.values()) < 1.05 * min(load.values())
+        return {r.doc_id: r.shard for r in found}, {r.map_version for r in found}
+
+    first, again, grown, wider = run(6000, 4), run(6000, 4), run(6040, 4), run(6040, 5)
+    assert again == first and first[1] == {1} and grown[1] == {2} and wider[1] == {3}
+    assert sum(grown[0][d] != shard for d, shard in first[0].items()) < 0.1 * len(first[0])
+    assert sum(wider[0][d] != shard for d, shard in grown[0].items()) < 0.25 * len(grown[0])
+
+
 def plain_repeats(words):
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
     return len({j for i, w in enumerate(windows) if windows.count(w) > 1 for j in (i, i + 1, i + 2)})
