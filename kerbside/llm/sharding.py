@@ -103,19 +103,21 @@ def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
     version, before, dealt_out = latest_map(spark, map_dir)
     if before and len(before) != slots:
         raise ValueError(f"the map in {map_dir} has {len(before)} slots, not {slots}")
-    placed_rows = with_slots(rows, sorted(dealt_out), slots)
-    sizes = slot_bytes(placed_rows)
-    heavy = {slot for slot, size in sizes.items() if size * shards > sum(sizes.values()) and len(sizes) > shards} - dealt_out
-    if heavy:
-        placed_rows = with_slots(rows, sorted(heavy | dealt_out), slots)
+    known = set(dealt_out)
+    while True:
+        placed_rows = with_slots(rows, sorted(dealt_out), slots)
         sizes = slot_bytes(placed_rows)
+        heavy = {slot for slot, size in sizes.items() if size * shards > sum(sizes.values())} - dealt_out
+        if not heavy:
+            break
+        dealt_out |= heavy
     if before:  # twice, as new shards may leave old ones uneven
         placed = rebalanced(rebalanced(before, sizes, shards), sizes, shards)
     else:
         placed = balanced_map(sizes, shards, slots)
-    changed = bool(heavy) or placed != before
+    changed = dealt_out != known or placed != before
     version += changed
-    slot_map = spark.createDataFrame([(version, slot, shard, sizes.get(slot, 0), slot in heavy | dealt_out)
+    slot_map = spark.createDataFrame([(version, slot, shard, sizes.get(slot, 0), slot in dealt_out)
                                       for slot, shard in sorted(placed.items())], MAP_SCHEMA)
     if map_dir and changed:
         write_version(slot_map.coalesce(1), map_dir, version, "version")

@@ -63,6 +63,12 @@ def test_new_shard_takes_slots_only_into_itself():
     assert max(load) < 1.05 * min(load)
 
 
+def test_copies_of_few_texts_fill_all_shards(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "concat('text ', id % 3) text")
+    load = [r["sum(size)"] for r in sharding.sharded(docs, 4).groupBy("shard").sum("size").collect()]
+    assert len(load) == 4 and max(load) < 1.05 * min(load)
+
+
 def test_grown_corpus_keeps_its_shards(spark, scratch):
     def run(rows, shards):
         docs = spark.range(rows).selectExpr("id doc_id", "repeat(cast(id as string), if(id < 6000, cast(1 + id % 50 as int), 700)) text")
