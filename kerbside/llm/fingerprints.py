@@ -26,12 +26,12 @@ WIDTH = HASHES * LANE_BITS
 
 
 def _pairs(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per paragraph with its first word, and per word with the next one; ``start`` marks a text's first row."""
-    paragraphs = texts.select(*keys, F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("p", "paragraph"))
-    words = paragraphs.select(*keys, "p", F.concat(F.array("paragraph"), F.split("paragraph", r"[\x20\x09-\x0D]+", -1)).alias("w"))
-    both = F.arrays_zip(F.col("w").alias("a"), F.slice("w", F.lit(2), F.size("w")).alias("b"))
-    return words.select(*keys, "p", F.posexplode(both).alias("i", "pair")).select(
-        *keys, ((F.col("p") == 0) & (F.col("i") == 0)).alias("start"), F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
+    """One row per paragraph with its first word, and per word with the next one; ``_start`` marks a text's first row."""
+    paragraphs = texts.select(*keys, F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("_p", "_paragraph"))
+    words = paragraphs.select(*keys, "_p", F.concat(F.array("_paragraph"), F.split("_paragraph", r"[\x20\x09-\x0D]+", -1)).alias("_w"))
+    both = F.arrays_zip(F.col("_w").alias("a"), F.slice("_w", F.lit(2), F.size("_w")).alias("b"))
+    return words.select(*keys, "_p", F.posexplode(both).alias("_i", "_pair")).select(
+        *keys, ((F.col("_p") == 0) & (F.col("_i") == 0)).alias("_start"), F.col("_pair.a").alias("_a"), F.col("_pair.b").alias("_b"))
 
 
 def multiset_hashes(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,14 +40,14 @@ def multiset_hashes(texts: DataFrame, keys: list[str]) -> DataFrame:
     Rows with equal keys must have equal texts and give one row. Texts with other paragraphs differ but
     for a chance of about 2 ** -128. Paragraphs end at a line feed; every character counts.
     """
-    hashes = [F.xxhash64("a", "b"), F.xxhash64(F.lit(1), "a", "b")]
-    rows = _pairs(texts, keys).select(*keys, "start", *[h.alias(f"h{i}") for i, h in enumerate(hashes)])
-    ones = [F.sum(F.shiftright(f"h{i}", s).bitwiseAND(F.lit(ONES))).alias(f"s{i * LANE_BITS + s}")
+    hashes = [F.xxhash64("_a", "_b"), F.xxhash64(F.lit(1), "_a", "_b")]
+    rows = _pairs(texts, keys).select(*keys, "_start", *[h.alias(f"_h{i}") for i, h in enumerate(hashes)])
+    ones = [F.sum(F.shiftright(f"_h{i}", s).bitwiseAND(F.lit(ONES))).alias(f"_s{i * LANE_BITS + s}")
             for i in range(HASHES) for s in range(LANE_BITS)]
-    sums = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if("start").alias("repeats"), *ones)
+    sums = rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.count_if("_start").alias("_repeats"), *ones)
     # Each hash bit counts as +1 or -1. Rows that repeat a text add the same again, so they divide out.
     return sums.select(*keys, F.array(*[
-        F.expr(f"pmod(2 * (s{i} div repeats) - (n div repeats) * {ONES}L, {MODULUS}L)") for i in range(WIDTH)]).alias("fingerprint"))
+        F.expr(f"pmod(2 * (_s{i} div _repeats) - (_n div _repeats) * {ONES}L, {MODULUS}L)") for i in range(WIDTH)]).alias("fingerprint"))
 
 
 def plus(a: Column, b: Column) -> Column:
