@@ -16,7 +16,7 @@ from kerbside.operators.geo import assign_sites
 from kerbside.presets import ALLOWED_PARAMETERS, BOX_TOLERANCE, PARAMETER_SUFFIX, VEHICLE_TYPE
 
 # START and END dates in a weekly traffic file name.
-TRAFFIC_FILE_PATTERN = r"sensordata_traffic_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
+TRAFFIC_FILE_PATTERN = r"sensordata_traffic_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z"
 # Files that carry no parsable START date sort before all others.
 NO_DATE = "0001-01-01"
 

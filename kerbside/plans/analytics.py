@@ -24,8 +24,8 @@ from kerbside.plans import environment as env_jobs
 from kerbside.plans import traffic as traffic_jobs
 from kerbside.plans.common import Run
 from kerbside.presets import (
-    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PARAMETER_SUFFIX, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS,
-    WATCHED_SITE_ID, WEEK_END, WEEK_START,
+    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PARAMETER_SUFFIX, PERIOD_END, PERIOD_START, REPORT_END, REPORT_START, WATCHED_LOCATIONS,
+    WATCHED_SITE_ID,
 )
 from kerbside.session import configure
 from kerbside.sources.csv_locale import write_csv_locale
@@ -46,13 +46,17 @@ def daily_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("value").alias("max"))
 
 
-def rolling_8h_mean(spark: SparkSession, data_dir: str, hours: int = 8) -> DataFrame:
-    """Mean of each site's hourly values over the last ``hours`` hours (a time range, not rows)."""
+def rolling_means(hourly: DataFrame, hours: int = 8) -> DataFrame:
+    """Adds ``rolling_mean`` of the last ``hours`` hours (a time range, not rows) and ``hours_used`` behind it."""
     t = ntz_seconds("datetime")
     w = Window.partitionBy("site_id", "parameter").orderBy(t).rangeBetween(-(hours - 1) * 3600, 0)
-    return _hourly_values(spark, data_dir).select(
-        "site_id", "parameter", "datetime", F.count(F.lit(1)).over(w).cast("int").alias("hours_used"),
-        F.avg("value").over(w).alias("rolling_mean"))
+    return hourly.select("*", F.count(F.lit(1)).over(w).cast("int").alias("hours_used"), F.avg("value").over(w).alias("rolling_mean"))
+
+
+def rolling_8h_mean(spark: SparkSession, data_dir: str, hours: int = 8) -> DataFrame:
+    """Mean of each site's hourly values over the last ``hours`` hours."""
+    return rolling_means(_hourly_values(spark, data_dir), hours).select(
+        "site_id", "parameter", "datetime", "hours_used", "rolling_mean")
 
 
 def top_no2_hours(spark: SparkSession, data_dir: str, k: int = 5, parameter: str = "NO2") -> DataFrame:
@@ -219,8 +223,8 @@ def no2_traffic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.when(ok, F.regr_r2(y, x)).alias("r2"))
 
 
-def combined_watched_week(spark: SparkSession, data_dir: str, week_start: dt.date = WEEK_START,
-                          week_end: dt.date = WEEK_END, out_dir: str | None = None) -> DataFrame:
+def combined_watched_week(spark: SparkSession, data_dir: str, week_start: dt.date = REPORT_START,
+                          week_end: dt.date = REPORT_END, out_dir: str | None = None) -> DataFrame:
     """Environment and dense traffic tables of one week built from raw readings, joined.
 
     Fails whenever either stage fails and when the join is not the week's complete grid.
@@ -236,6 +240,7 @@ def combined_watched_week(spark: SparkSession, data_dir: str, week_start: dt.dat
     raise_on_failures(report, "combined_watched_week")
     write_csv_locale(joined, run.path("csv"), sort_by=["datetime"], single_file=True)
     run.report(frame_summary(joined), "frame_summary")
+    run.publish()
     return joined
 
 

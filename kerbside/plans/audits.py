@@ -140,7 +140,7 @@ def location_name_variants(spark: SparkSession, data_dir: str, watched=WATCHED_L
 
 
 # Reference SQL (DuckDB) of the audit queries, used by the tests to check the Spark jobs.
-SLICE_PATTERN_SQL = mf.SLICE_FILE_PATTERN.removeprefix("^").removesuffix("$")
+SLICE_PATTERN_SQL = mf.SLICE_FILE_PATTERN.removeprefix("^").removesuffix(r"\z")
 _MANIFEST_SQL = f"""SELECT g.gateway, CAST(t.d AS DATE) AS slice_date, s.slice,
        g.gateway || '/sensordata_environment_' || strftime(t.d, '%Y-%m-%d') || '_' || s.slice || '.json' AS file_name
 FROM (SELECT DISTINCT gateway FROM env_files) g,

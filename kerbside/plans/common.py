@@ -3,29 +3,40 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
-from kerbside.session import configure, job_folder
+from kerbside.session import configure, job_home, new_run
 from kerbside.sources.tables import read_table
 
 log = logging.getLogger("kerbside")
 
+CURRENT = "_current"
+
+
+def current_outputs(spark: SparkSession, home: str) -> str:
+    """The folder with the outputs of the last run published below ``home`` (the ``out_dir`` of a job)."""
+    home = home.rstrip("/")
+    return f"{home}/{spark.read.parquet(f'{home}/{CURRENT}').agg(F.max_by('run', 'at')).first()[0]}"
+
 
 class Run:
     """One run of a job: its session, input folder and output folder.
 
-    The output folder is new for each run (below the checkpoint root), or ``out_dir``, which
-    must not hold earlier outputs: writes never overwrite or delete existing data.
+    Every run writes to a folder of its own below the job's (``out_dir``, or one below the checkpoint root).
+    ``publish`` then puts its outputs in the place of an earlier run's: ``current_outputs`` leads to them.
+    So a reader never meets half an output, and a run that fails leaves the earlier one in place.
     """
 
     def __init__(self, spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None):
         self.spark = configure(spark)
         self.job = job
         self.data_dir = data_dir
-        self.folder = job_folder(spark, job, data_dir, out_dir)
+        self.home = job_home(spark, job, data_dir, out_dir)
+        self.folder = new_run(self.home)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -33,6 +44,11 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def publish(self) -> None:
+        """Make this run's outputs the current ones, replacing those of the run before."""
+        entry = [(time.time_ns(), self.folder.rsplit("/", 1)[1])]
+        self.spark.createDataFrame(entry, "at bigint, run string").coalesce(1).write.mode("append").parquet(f"{self.home}/{CURRENT}")
+
     def materialise(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         """Write ``df`` as Parquet below the run folder and read it back (cuts the lineage).
 

@@ -22,13 +22,13 @@ from kerbside.operators.cleaning import (
 )
 from kerbside.operators.geo import assign_sites, in_box, site_box_bounds, with_site_ids
 from kerbside.operators.grid import densify, entity_grid, hour_grid, window_bounds
+from kerbside.operators.joins import bounded_broadcast
 from kerbside.operators.hourly import file_hour_means, merge_file_means, wide_from_file_means
 from kerbside.operators.columns import conform_columns
 from kerbside.operators.quality import check_hourly_frame, check_loaded, frame_summary, null_profile, raise_on_failures
 from kerbside.plans.common import Run, fail_if_any
 from kerbside.presets import (
-    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PERIOD_END, PERIOD_START, SLICES, WATCHED_SITE_ID,
-    WEEK_END, WEEK_START,
+    ALLOWED_PARAMETERS, BOX_TOLERANCE, MEASURES, PERIOD_END, PERIOD_START, REPORT_END, REPORT_START, SLICES, WATCHED_SITE_ID,
 )
 from kerbside.sources.csv_locale import write_csv_locale
 from kerbside.sources.manifest import SLICE_FILE_PATTERN, missing_slices, slice_manifest
@@ -72,7 +72,7 @@ def hourly_mean_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_sites_hourly(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
                      parameters=ALLOWED_PARAMETERS) -> DataFrame:
     """Long hourly table of every site from all slice files: (site_id, datetime, parameter, value)."""
-    return merge_file_means(_all_sites_file_means(spark, data_dir, tolerance, parameters)).select(
+    return merge_file_means(all_sites_file_means(spark, data_dir, tolerance, parameters)).select(
         "site_id", "datetime", "parameter", "value")
 
 
@@ -95,12 +95,13 @@ def environment_hourly_all_sites(spark: SparkSession, data_dir: str, out_dir: st
     run.materialise(quarantine.select("source_file", "pos", "timestamp").distinct(), "quarantine")
     files = run.table("env_files")
     run.report(missing_slices(slice_manifest(files, first_day, last_day), files), "missing_slices")
-    hourly = merge_file_means(_all_sites_file_means(run.spark, data_dir, tolerance))
+    hourly = merge_file_means(all_sites_file_means(run.spark, data_dir, tolerance))
     out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
+    run.publish()
     return out.select("site_id", "datetime", "parameter", "value")
 
 
-def _all_sites_file_means(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
+def all_sites_file_means(spark: SparkSession, data_dir: str, tolerance: float = BOX_TOLERANCE,
                           parameters=ALLOWED_PARAMETERS) -> DataFrame:
     return file_hour_means(clean_environment(_candidates(spark, data_dir, tolerance, True, parameters)))
 
@@ -111,14 +112,14 @@ def pivot_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal to pivoting the long all-site table; the cross-file mean and the pivot run as one
     aggregation over the per-file means.
     """
-    return wide_from_file_means(_all_sites_file_means(spark, data_dir)).select("site_id", *HOURLY_COLUMNS)
+    return wide_from_file_means(all_sites_file_means(spark, data_dir)).select("site_id", *HOURLY_COLUMNS)
 
 
 def densify_environment(spark: SparkSession, data_dir: str, first_day: dt.date = PERIOD_START,
                         last_day: dt.date = PERIOD_END) -> DataFrame:
     """Every site of ``sites`` on the complete hour grid of the period, gaps null."""
     grid = entity_grid(read_table(spark, data_dir, "sites").select("site_id"), first_day, last_day)
-    wide = wide_from_file_means(_all_sites_file_means(spark, data_dir))
+    wide = wide_from_file_means(all_sites_file_means(spark, data_dir))
     return densify(wide, grid, keys=("site_id", "datetime")).select("site_id", *HOURLY_COLUMNS)
 
 
@@ -180,14 +181,15 @@ def slice_coverage(spark: SparkSession, data_dir: str, site_id: int = WATCHED_SI
 
 
 def environment_hourly(spark: SparkSession, data_dir: str, site_id: int = WATCHED_SITE_ID,
-                       week_start: dt.date = WEEK_START, week_end: dt.date = WEEK_END, slices=SLICES,
+                       week_start: dt.date = REPORT_START, week_end: dt.date = REPORT_END, slices=SLICES,
                        tolerance: float = BOX_TOLERANCE, parameters=ALLOWED_PARAMETERS,
                        out_dir: str | None = None) -> DataFrame:
     """One week of hourly means at one site from that week's slice files (168 rows).
 
     Fails naming every expected slice file that is missing, on an invalid timestamp of a kept
     reading, when no reading is kept and on a broken hour grid. Writes the semicolon CSV and
-    reports null counts, a summary and the hours each slice file contributed.
+    reports null counts, a summary and the hours each slice file contributed; these outputs
+    replace those of an earlier run.
     """
     run = Run(spark, "environment_hourly", data_dir, out_dir)
     files = run.table("env_files")
@@ -196,10 +198,8 @@ def environment_hourly(spark: SparkSession, data_dir: str, site_id: int = WATCHE
     if missing:
         raise DataQualityError(f"{len(missing)} expected slice files are missing: {', '.join(missing)}", missing)
     lat, lon = site_centre(run.spark, data_dir, site_id)
-    # The manifest is bounded (gateways x days x slices) and all its files exist, so its names
-    # go to the scan as an IN filter that Parquet can use to skip other files' row groups.
-    names = [r["file_name"] for r in manifest.select("file_name").collect()]
-    env = run.table("env_readings").where(F.col("source_file").isin(names))
+    of_week = bounded_broadcast(manifest.select(F.col("file_name").alias("source_file")))
+    env = run.table("env_readings").join(of_week, "source_file", "left_semi")
     kept = run.materialise(site_readings(env, lat, lon, tolerance, parameters), "kept")
     fail_if_any(kept.where(F.col("datetime").isNull()), "invalid timestamp on kept readings", "timestamp")
     clean = typed_site_readings(kept)
@@ -217,6 +217,7 @@ def environment_hourly(spark: SparkSession, data_dir: str, site_id: int = WATCHE
     run.report(frame_summary(dense), "frame_summary")
     hours = clean.groupBy(F.col("source_file").alias("file_name")).agg(F.count_distinct("hour").alias("hours"))
     run.report(manifest.select("file_name").join(hours, "file_name", "left").fillna(0, ["hours"]), "slice_coverage")
+    run.publish()
     return dense
 
 

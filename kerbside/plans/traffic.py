@@ -16,9 +16,8 @@ from kerbside.operators.counters import counter_deltas
 from kerbside.operators.grid import densify, hour_grid, window_bounds
 from kerbside.operators.hourly import hourly_traffic
 from kerbside.operators.quality import check_hourly_frame, frame_summary, raise_on_failures
-from kerbside.plans.common import Run, fail_if_any
+from kerbside.plans.common import Run, current_outputs, fail_if_any
 from kerbside.presets import COUNTER_CHUNK_ROWS, WATCHED_LOCATIONS, WEEK_END, WEEK_START
-from kerbside.session import new_run
 from kerbside.sources.csv_locale import write_csv_locale
 from kerbside.sources.tables import read_table
 
@@ -28,7 +27,7 @@ TRAFFIC_COLUMNS = ("datetime", "traffic_pkw_total", "traffic_pkw_avg_speed")
 def week_files(traffic_readings: DataFrame, week_start: dt.date, week_end: dt.date) -> DataFrame:
     """Rows of the weekly files GATEWAY/sensordata_traffic_START_END.json of one week."""
     name = f"/sensordata_traffic_{week_start.isoformat()}_{week_end.isoformat()}.json"
-    pattern = r"^[^/]+" + name.replace(".", r"\.") + "$"
+    pattern = r"^[^/]+" + name.replace(".", r"\.") + r"\z"
     return traffic_readings.where(F.col("source_file").endswith(name) & F.col("source_file").rlike(pattern))
 
 
@@ -98,6 +97,7 @@ def traffic_hourly_all_locations(spark: SparkSession, data_dir: str, out_dir: st
                     "quarantine")
     hourly = hourly_traffic(counter_deltas(clean, chunk_rows=chunk_rows), keys=("locationName",))
     out = run.materialise(hourly.withColumn("day", F.to_date("datetime")), "hourly", partition_by=["day"])
+    run.publish()
     return out.select("locationName", *TRAFFIC_COLUMNS)
 
 
@@ -122,6 +122,7 @@ def traffic_hourly_dense(spark: SparkSession, data_dir: str, week_start: dt.date
                       "traffic_hourly_dense")
     write_csv_locale(dense, run.path("csv"), sort_by=["datetime"], single_file=True)
     run.report(frame_summary(dense), "frame_summary")
+    run.publish()
     return dense
 
 
@@ -154,21 +155,22 @@ def traffic_hourly_sparse(spark: SparkSession, data_dir: str, week_start: dt.dat
     out = run.materialise(hourly.select(*TRAFFIC_COLUMNS), "hourly")
     write_csv_locale(out, run.path("csv"), sort_by=["datetime"], single_file=True)
     run.report(frame_summary(out), "frame_summary")
+    run.publish()
     return out.orderBy("datetime")
 
 
 def sink_csv_locale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dense weekly traffic table in the export dialect; return the written lines.
 
-    Each run has its own folder below ``out_dir``, so writing again succeeds and the lines returned
-    are the new output's alone; earlier outputs stay.
+    Writing again replaces the output: the lines are read from the place where readers find the current one.
     """
     from kerbside.sources.csv_locale import read_text_lines
 
-    run = Run(spark, "sink_csv_locale", data_dir, new_run(out_dir) if out_dir else None)
+    run = Run(spark, "sink_csv_locale", data_dir, out_dir)
     dense = traffic_hourly_dense(run.spark, data_dir, out_dir=run.path("dense"))
     write_csv_locale(dense, run.path("csv"), sort_by=["datetime"], single_file=True)
-    return read_text_lines(run.spark, run.path("csv")).select("line_no", "line")
+    run.publish()
+    return read_text_lines(run.spark, f"{current_outputs(run.spark, run.home)}/csv").select("line_no", "line")
 
 
 # Reference SQL (DuckDB) of the traffic queries, used by the tests to check the Spark jobs.

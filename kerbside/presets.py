@@ -33,11 +33,13 @@ SLICES = ("00-08", "08-16", "16-00")
 SLICE_END_HOURS = {"00-08": 8, "08-16": 16, "16-00": 24}
 SLICE_START_HOURS = {"00-08": 0, "08-16": 8, "16-00": 16}
 
-# The delivered period and the week the weekly jobs report on.
+# The delivered period, the week of the weekly traffic jobs, and that of the weekly air-quality report.
 PERIOD_START = dt.date(2026, 3, 2)
 PERIOD_END = dt.date(2026, 3, 29)
 WEEK_START = dt.date(2026, 3, 9)
 WEEK_END = dt.date(2026, 3, 15)
+REPORT_START = dt.date(2026, 3, 16)
+REPORT_END = dt.date(2026, 3, 22)
 
 # Rows per chunk of array positions when a counter state is carried through a file.
 COUNTER_CHUNK_ROWS = 1 << 20

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Layout version of stable state folders; a new layout never resumes state of an older one.
-STATE_LAYOUT = "v6"
+STATE_LAYOUT = "v7"
 
 # Settings every job assumes. A zone-less clock needs a fixed session zone: hour
 # truncation and date parts of TIMESTAMP_NTZ values must not move with daylight saving.
@@ -57,14 +57,11 @@ def new_run(folder: str) -> str:
     return f"{folder.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None,
-               fresh: bool = True) -> str:
-    """Folder for a job's outputs: ``out_dir`` if given, else below the checkpoint root.
+def job_home(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder that all runs of a job over one input share: ``out_dir`` if given, else below the checkpoint root."""
+    return out_dir.rstrip("/") if out_dir else f"{checkpoint_root(spark)}/kerbside/{job}/{dataset_key(data_dir)}"
 
-    A fresh folder per run keeps runs apart; ``fresh=False`` gives the stable folder of the
-    job and input, used for state that later runs resume from.
-    """
-    if out_dir:
-        return out_dir.rstrip("/")
-    base = f"{checkpoint_root(spark)}/kerbside/{job}/{dataset_key(data_dir)}"
-    return new_run(base) if fresh else f"{base}/state-{STATE_LAYOUT}"
+
+def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The stable folder of a job and input, for state that later runs resume from."""
+    return f"{job_home(spark, job, data_dir)}/state-{STATE_LAYOUT}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.presets import PERIOD_END, PERIOD_START, SLICE_END_HOURS, SLICE_START_HOURS, SLICES
 
 # GATEWAY/sensordata_environment_YYYY-MM-DD_SLICE.json with one of the daily slices.
-SLICE_FILE_PATTERN = r"^([^/]+)/sensordata_environment_([0-9]{4}-[0-9]{2}-[0-9]{2})_(00-08|08-16|16-00)\.json$"
+SLICE_FILE_PATTERN = r"^([^/]+)/sensordata_environment_([0-9]{4}-[0-9]{2}-[0-9]{2})_(00-08|08-16|16-00)\.json\z"
 
 
 def _date(d: dt.date):

@@ -16,7 +16,7 @@ from kerbside.operators.geo import assign_sites
 from kerbside.operators.joins import bounded_broadcast
 from kerbside.presets import ALLOWED_PARAMETERS, BOX_TOLERANCE
 from kerbside.functions import is_number, iso_timestamp, number_value
-from kerbside.session import configure, job_folder
+from kerbside.session import configure, state_folder
 from kerbside.sources.manifest import SLICE_FILE_PATTERN
 from kerbside.sources.tables import read_table
 from kerbside.streaming.state import latest_days, read_optional, read_versions, stream_source, write_version
@@ -119,7 +119,7 @@ def streaming_environment_hourly(spark: SparkSession, data_dir: str, state_dir:
     ``quarantine`` (a file's latest version counts). Returns the hourly table once all input is consumed.
     """
     configure(spark)
-    folder = state_dir or job_folder(spark, "streaming_environment_hourly", data_dir, fresh=False)
+    folder = state_dir or state_folder(spark, "streaming_environment_hourly", data_dir)
     sites = read_table(spark, data_dir, "sites")
     source = stream_source(spark, data_dir, "env_readings", files_per_batch)
     query = (source.where(F.col("source_file").rlike(SLICE_FILE_PATTERN)).writeStream
@@ -143,7 +143,7 @@ def streaming_environment_watermarked(spark: SparkSession, data_dir: str, state_
     configure(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    folder = state_dir or job_folder(spark, "streaming_environment_watermarked", data_dir, fresh=False)
+    folder = state_dir or state_folder(spark, "streaming_environment_watermarked", data_dir)
     sites = read_table(spark, data_dir, "sites")
     source = stream_source(spark, data_dir, "env_readings", files_per_batch)
     typed = (_prefilter(source)
@@ -199,7 +199,7 @@ def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir
     nothing is counted twice. ``max_batches`` bounds one run (None: until every file is processed).
     """
     configure(spark)
-    folder = state_dir or job_folder(spark, "environment_hourly_incremental", data_dir, fresh=False)
+    folder = state_dir or state_folder(spark, "environment_hourly_incremental", data_dir)
     files = (read_table(spark, data_dir, "env_files").where(F.col("file_name").rlike(SLICE_FILE_PATTERN))
              .select("file_name", "received_at", "size_bytes"))
     env = read_table(spark, data_dir, "env_readings")

@@ -17,7 +17,7 @@ from kerbside.functions import floor_hour, round_half_even
 from kerbside.operators.cleaning import NO_DATE, clean_traffic, counted_traffic
 from kerbside.operators.counters import counter_deltas, last_counters
 from kerbside.presets import COUNTER_CHUNK_ROWS
-from kerbside.session import configure, job_folder
+from kerbside.session import configure, state_folder
 from kerbside.sources.tables import read_table
 from kerbside.streaming.state import latest_days, read_versions, state_before, stream_source, write_version
 
@@ -47,6 +47,8 @@ def finish_hourly(partials: DataFrame) -> DataFrame:
 def _refresh_days(spark: SparkSession, folder: str, version: int) -> None:
     """Rewrite, as version ``version``, every day the partials of that version touch."""
     partials = read_versions(spark, f"{folder}/partials")
+    if partials is None:
+        return  # no car counted so far
     days = [r["day"] for r in partials.where(F.col("v") == version).select("day").distinct().collect()]
     if days:
         hours = finish_hourly(partials.where(F.col("day").isin(days)).drop("v"))
@@ -69,10 +71,16 @@ def process_traffic_batch(batch: DataFrame, batch_id: int, folder: str, chunk_ro
     file's rows arrive, in how many batches, or how often.
     """
     spark = batch.sparkSession
-    write_version(clean_traffic(counted_traffic(batch)), f"{folder}/rows", batch_id)
+    write_version(clean_traffic(counted_traffic(batch)), f"{folder}/rows", batch_id, partition_by=("file_start",))
     rows = read_versions(spark, f"{folder}/rows")
-    touched = rows.where(F.col("v") == batch_id).select("source_file").distinct()
-    rows = rows.drop("v").join(touched, "source_file", "left_semi")
+    if rows is None:
+        return  # no countable row so far
+    touched = rows.where(F.col("v") == batch_id).select("file_start", "source_file").distinct()
+    # Rows are kept by the first day of their file: only the touched weeks are read again.
+    weeks = [r["file_start"] for r in touched.select("file_start").distinct().collect()]
+    if not weeks:
+        return
+    rows = rows.drop("v").where(F.col("file_start").isin(weeks)).join(touched, ["file_start", "source_file"], "left_semi")
     within = counter_deltas(rows, keys=(*KEYS, "source_file"), order=("file_start",), chunk_rows=chunk_rows)
     write_version(hourly_partials(within, "source_file"), f"{folder}/partials", batch_id)
     ends = rows.groupBy("source_file", "file_start", *KEYS).agg(
@@ -83,7 +91,7 @@ def process_traffic_batch(batch: DataFrame, batch_id: int, folder: str, chunk_ro
 def traffic_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table from every file's latest sums and the increments between files."""
     ends, partials = read_versions(spark, f"{folder}/ends"), read_versions(spark, f"{folder}/partials")
-    if ends is None or partials is None:
+    if ends is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     latest = ends.groupBy("source_file").agg(F.max("v").alias("v"))
     ends = ends.join(latest, ["source_file", "v"], "left_semi")
@@ -91,8 +99,10 @@ def traffic_from_files(spark: SparkSession, folder: str) -> DataFrame:
     between = (ends.select(*KEYS, "first.*", before.alias("before")).where("before is not null")
                .withColumn("delta", F.when(F.col("counter") < F.col("before"), F.col("counter"))
                            .otherwise(F.col("counter") - F.col("before"))))
-    sums = partials.join(latest, ["source_file", "v"], "left_semi").drop("v", "source_file")
-    return finish_hourly(sums.unionByName(hourly_partials(between))).drop("day")
+    sums = hourly_partials(between)
+    if partials is not None:
+        sums = sums.unionByName(partials.join(latest, ["source_file", "v"], "left_semi").drop("v", "source_file"))
+    return finish_hourly(sums).drop("day")
 
 
 def streaming_traffic_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -103,7 +113,7 @@ def streaming_traffic_hourly(spark: SparkSession, data_dir: str, state_dir: str
     Returns the hourly table once all input is consumed.
     """
     configure(spark)
-    folder = state_dir or job_folder(spark, "streaming_traffic_hourly", data_dir, fresh=False)
+    folder = state_dir or state_folder(spark, "streaming_traffic_hourly", data_dir)
     source = stream_source(spark, data_dir, "traffic_readings", files_per_batch)
     query = (source.writeStream
              .foreachBatch(lambda batch, batch_id: process_traffic_batch(batch, batch_id, folder, chunk_rows))
@@ -132,7 +142,7 @@ def traffic_counter_state_carryover(spark: SparkSession, data_dir: str, state_di
     from kerbside.operators.cleaning import traffic_file_start
 
     configure(spark)
-    folder = state_dir or job_folder(spark, "traffic_counter_state_carryover", data_dir, fresh=False)
+    folder = state_dir or state_folder(spark, "traffic_counter_state_carryover", data_dir)
     traffic = read_table(spark, data_dir, "traffic_readings")
     all_weeks = traffic_weeks(traffic)
     done = read_versions(spark, f"{folder}/done")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.errors import DataQualityError
+from kerbside.plans.common import current_outputs
 from kerbside.plans.environment import environment_hourly
 
 SITE = (1, "Watched Street", 50.365545, 8.7426, "Mitte")
@@ -65,10 +66,11 @@ def test_fixture_week(spark, scratch):
     assert h2.CO == 0.25 and h2.O3 == 4.0
     others = [v for t, r in rows.items() if t not in (h0.datetime, h2.datetime) for v in r[1:]]
     assert all(v is None for v in others)
-    nulls = {r.column: r.nulls for r in spark.read.parquet(f"{scratch}/out/reports/null_profile").collect()}
+    out = current_outputs(spark, f"{scratch}/out")
+    nulls = {r.column: r.nulls for r in spark.read.parquet(f"{out}/reports/null_profile").collect()}
     assert nulls == {"CO": 167, "NO": 168, "NO2": 167, "O3": 167, "PM10": 168, "PM100": 168, "PM25": 168,
                      "TA": 167, "RH": 168, "PA": 168}
-    csv = spark.read.text(f"{scratch}/out/csv").collect()
+    csv = spark.read.text(f"{out}/csv").collect()
     assert csv[0].value == "datetime;CO;NO;NO2;O3;PM10;PM100;PM25;TA;RH;PA"
     assert csv[1].value == "2025-12-06 00:00:00;;;37,5;;;;;-1,5;;"
 
@@ -139,7 +141,7 @@ def test_all_sites_sets_aside_invalid_timestamps(spark, data_root, scratch):
 
     data = os.path.join(data_root, "sf0.01")
     environment_hourly_all_sites(spark, data, out_dir=f"{scratch}/out")
-    got = {tuple(r) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    got = {tuple(r) for r in spark.read.parquet(f"{current_outputs(spark, f'{scratch}/out')}/quarantine").collect()}
     want = {(r.source_file, r.pos, r.timestamp) for r in reading_quarantine(spark, data)
             .where((F.col("reason") == "invalid_timestamp") & F.col("source_file").rlike(SLICE_FILE_PATTERN)).collect()}
     assert got == want and len(got) > 0

@@ -172,3 +172,28 @@ def test_environment_stream_out_of_order_with_replayed_copies(spark, small, scra
     streamed = rows(streaming_environment_hourly(spark, data, state_dir=f"{scratch}/state", files_per_batch=1),
                     ENV_KEYS)
     assert_same(streamed, batch)
+
+
+TRAFFIC_SCHEMA = ("source_file string, pos bigint, locationName string, zoneId string, type string, timestamp string, "
+                  "counter string, avgSpeed string")
+
+
+@pytest.mark.parametrize("rows", [
+    [],
+    # Made up: a first week without any car, then one reading per zone, then an increment.
+    [("g/sensordata_traffic_2026-03-02_2026-03-08.json", 0, "a", "1", "Bus", "2026-03-02T10:00:00Z", "5", "20")],
+    [("g/sensordata_traffic_2026-03-02_2026-03-08.json", 0, "a", "1", "Bus", "2026-03-02T10:00:00Z", "5", "20"),
+     ("g/sensordata_traffic_2026-03-09_2026-03-15.json", 0, "a", "1", "Car", "2026-03-09T10:00:00Z", "5", "20"),
+     ("g/sensordata_traffic_2026-03-16_2026-03-22.json", 0, "a", "1", "Car", "2026-03-16T10:00:00Z", "8", "30")],
+])
+def test_traffic_state_starts_without_cars(spark, scratch, rows):
+    from kerbside.plans.traffic import all_locations_hourly
+    from kerbside.streaming.traffic import streaming_traffic_hourly, traffic_counter_state_carryover
+
+    table = f"{scratch}/traffic_readings.parquet"
+    for part in ([r] for r in rows) if rows else [[]]:  # one file, so one micro-batch, each
+        spark.createDataFrame(part, TRAFFIC_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+    want = sorted(map(tuple, all_locations_hourly(spark, scratch).collect()))
+    assert len(want) == (len(rows) == 3)
+    assert sorted(map(tuple, streaming_traffic_hourly(spark, scratch, state_dir=f"{scratch}/stream").collect())) == want
+    assert sorted(map(tuple, traffic_counter_state_carryover(spark, scratch, state_dir=f"{scratch}/weeks").collect())) == want
