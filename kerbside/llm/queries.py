@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import (exact_dedup, licenses, line_dedup, mixing, quality, sharding, simhash, tokens, toxicity)
 from kerbside.llm.common import prepare, word_count, written
-from kerbside.session import job_folder
+from kerbside.session import state_folder
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place of every document; shards have near equal bytes, and later runs move few documents."""
     docs = table(spark, data_dir, "documents")
-    found = sharding.sharded(docs, map_dir=job_folder(spark, "slot-map", data_dir, fresh=False))
+    found = sharding.sharded(docs, map_dir=state_folder(spark, "slot-map", data_dir))
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 
