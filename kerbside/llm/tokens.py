@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +13,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 SPACE = "▁"               # stands for a space inside pieces
-WORD = re.compile(rf"[ {SPACE}]*[^ {SPACE}]+(?:[ {SPACE}]+\Z)?|[ {SPACE}]+")
 THREADS = 2                    # per Python worker
 BATCH_CHARS = 1 << 17          # texts encoded at once
-KNOWN_WORDS = 75_000           # words remembered per worker, and as many older ones
 UNIGRAM, BPE = 1, 2
 
 
@@ -59,63 +54,22 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 
 
 class Encoder:
-    """Encodes texts word by word, each word once, in multithreaded batches of new words.
-
-    Words are encoded singly only if no piece of the model reaches over a space into the next word;
-    else the whole text is one word. Every word's ids are compared with the SentencePiece library's.
-    """
+    """Encodes and decodes whole texts in multithreaded batches, and compares the ids with the SentencePiece library's."""
 
     def __init__(self, model: bytes, threads: int = THREADS):
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.tokenizer, self.original = build_tokenizer(model), SentencePieceProcessor(model_proto=model)
         self.threads = threads
-        self.ids: dict[str, bytes] = {}    # 32-bit token ids of known words
-        self.older: dict[str, bytes] = {}
-        self.decoded: dict[str, str] = {}  # words that decode to another text
-        self.unlike: set[str] = set()      # words that the SentencePiece library encodes otherwise
-        self.prefix = " " if proto.normalizer_spec.add_dummy_prefix else ""
-        self.crossing = any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
-
-    def words(self, text: str) -> list[str]:
-        """The parts of a text that are encoded singly; joined by the model's prefix they are the text.
-
-        A run of spaces belongs to the word behind it, the last run to the word before it.
-        """
-        if self.crossing:
-            return [text]
-        if self.prefix and "  " not in text and SPACE not in text and text[:1] != " " and text[-1:] != " ":
-            return text.split(" ")
-        found = WORD.findall(self.prefix + text)
-        return [w[1:] for w in found] if self.prefix else found
-
-    def learn(self, words: set[str]) -> None:
-        """Make ``words`` known: those seen lately are taken over, the others encoded.
-
-        When enough words are known, they become the older ones, and the older ones that did not come
-        up again since are dropped. So rare words leave and frequent words stay.
-        """
-        if len(self.ids) > KNOWN_WORDS:
-            self.older, self.ids = self.ids, {}
-            self.decoded = {w: d for w, d in self.decoded.items() if w in self.older}
-            self.unlike = {w for w in self.unlike if w in self.older}
-        missing = words.difference(self.ids)
-        again = missing.intersection(self.older)
-        self.ids.update((w, self.older[w]) for w in again)
-        new = list(missing.difference(again))
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.ids.update((w, array("i", i).tobytes()) for w, i in zip(new, ids))
-        # Decoded in one go; word by word only if some word does not come back.
-        if self.tokenizer.decode(list(chain.from_iterable(ids)), skip_special_tokens=False) != self.prefix.join(new):
-            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            self.decoded.update((w, d) for w, d in zip(new, decoded) if w != d)
-        original = self.original.encode(new, num_threads=self.threads)
-        if ids != original:
-            self.unlike.update(w for w, a, b in zip(new, ids, original) if a != b)
-
-    def forget(self) -> None:
-        """Free the memory of known words."""
-        self.ids, self.older, self.decoded, self.unlike = {}, {}, {}, set()
+        self.prefix = bool(proto.normalizer_spec.add_dummy_prefix)
+        # What each id stands for, as UTF-8: a character may be spread over several byte pieces.
+        self.pieces = [bytes([int(p.piece[3:-1], 16)]) if p.type == proto.SentencePiece.BYTE else p.piece.replace(SPACE, " ").encode()
+                       for p in proto.pieces]
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of a document's own ids."""
+        text = b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+        return text[1:] if self.prefix and text[:1] == " " else text
 
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, bool]]:
         """Per text its token ids, the text decoded from them, and whether SentencePiece agrees."""
@@ -124,20 +78,16 @@ class Encoder:
             end, chars = start + 1, len(texts[start])
             while end < len(texts) and chars + len(texts[end]) <= BATCH_CHARS:
                 chars, end = chars + len(texts[end]), end + 1
-            split = [self.words(t) for t in texts[start:end]]
-            self.learn(set(chain.from_iterable(split)))
-            yield from map(self.look_up, split)
+            batch = texts[start:end]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            for ids, original in zip(found, self.original.encode(batch, num_threads=self.threads)):
+                yield np.array(ids, np.int32), self.decode(ids), ids == original
             start = end
 
-    def look_up(self, words: list[str]) -> tuple[np.ndarray, str, bool]:
-        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32)
-        decoded = words if self.decoded.keys().isdisjoint(words) else [self.decoded.get(w, w) for w in words]
-        return ids, self.prefix.join(decoded), not self.unlike or self.unlike.isdisjoint(words)
-
 
 @lru_cache(maxsize=2)
 def encoder(model: bytes, threads: int = THREADS) -> Encoder:
-    """One encoder per worker and model: later batches find most words known."""
+    """One encoder per worker and model."""
     return Encoder(model, threads)
 
 
@@ -145,7 +95,8 @@ def tokenized(docs: DataFrame, model_file: str, threads: int = THREADS) -> DataF
     """``doc_id``, ``token_ids``, ``n_tokens``, ``decoded`` (text), ``round_trip`` and ``parity`` of every row.
 
     ``round_trip`` says that decoding gives the text back, ``parity`` that the SentencePiece library
-    gives the same ids. Null and empty texts have no tokens. The model (``model_file``, on the
+    gives the same ids for the whole text. Null and empty texts have no tokens; rows that repeat are encoded
+    again, and an empty table gives an empty table. The model (``model_file``, on the
     submitting machine) travels with the tasks.
     """
     with open(model_file, "rb") as file:
@@ -164,7 +115,6 @@ def tokenized(docs: DataFrame, model_file: str, threads: int = THREADS) -> DataF
                 batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(counts),
                 pa.array(decoded, pa.string()), pa.array([a == b for a, b in zip(decoded, texts)], pa.bool_()),
                 pa.array([f[2] for f in found], pa.bool_())], names)
-        encoder(model, threads).forget()  # the worker may wait long for its next task
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

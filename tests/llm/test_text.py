@@ -20,15 +20,15 @@ def test_tokens_match_sentencepiece_and_decode_to_the_text(spark):
     assert tokens.tokenized(empty(spark), MODEL).count() == 0
 
 
-def test_words_are_forgotten_and_learned_again(monkeypatch):
-    """Results do not depend on how many words are remembered; ``▁`` decodes to a space."""
-    monkeypatch.setattr(tokens, "KNOWN_WORDS", 2)
+def test_batches_do_not_change_results(monkeypatch):
+    """Texts are encoded alike singly and together, and decode as both libraries decode them; ``▁`` gives a space."""
+    monkeypatch.setattr(tokens, "BATCH_CHARS", 30)
     with open(MODEL, "rb") as file:
         encoder = tokens.Encoder(file.read())
-    for text in ("one two three", "two ▁ four", "one two", "five ▁ six", "", "two three one ▁"):
-        ids, decoded, parity = next(encoder.encode_batch([text]))
-        assert parity and list(ids) == encoder.original.encode(text)
-        assert decoded == encoder.original.decode(encoder.original.encode(text))
+    texts = ["one two three", "two ▁ four", "one two", "five ▁ six", "", "two three one ▁", "é🎉 日本\n\u0301x" * 20, "<0x41> </s>"]
+    for text, (ids, decoded, parity) in zip(texts, encoder.encode_batch(texts), strict=True):
+        assert parity and list(ids) == encoder.original.encode(text) == list(next(encoder.encode_batch([text]))[0])
+        assert decoded == encoder.original.decode(ids.tolist()) == encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def test_unigram_model():
