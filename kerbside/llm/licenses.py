@@ -1,9 +1,10 @@
-"""Licence notices in documents: shared word n-grams pick candidates, alignment confirms them."""
+"""Licence notices in documents: winnowed word n-grams pick candidates, alignment confirms them."""
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -36,7 +37,11 @@ def telling_words(words: Sequence[str]) -> set[str]:
 
 
 class TemplateIndex:
-    """Words of every template and an inverted index from all its n-grams to their places."""
+    """Words of every template and an inverted index from its winnowed n-grams to their places.
+
+    Of each window of neighbouring n-grams the one with the least hash is kept. Windows are no longer than the run of
+    words that every match shares with its template, so each match has a kept n-gram; short templates keep them all.
+    """
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float = MIN_COVERAGE):
         self.names = [name for name, _ in templates]
@@ -44,21 +49,28 @@ class TemplateIndex:
         self.telling = [telling_words(words) for words in self.words]
         self.places: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for template, words in enumerate(self.words):
-            size = gram_words(len(words), min_coverage)
-            for at in range(len(words) - size + 1):
+            run = shared_run(len(words), min_coverage)
+            size = min(GRAM_WORDS, run)
+            for at in winnowed([tuple(words[at:at + size]) for at in range(len(words) - size + 1)], run - size + 1):
                 self.places[tuple(words[at:at + size])].append((template, at))
         self.sizes: dict[str, set[int]] = defaultdict(set)
         for gram in self.places:
             self.sizes[gram[0]].add(len(gram))
 
 
-def gram_words(words: int, min_coverage: float) -> int:
-    """Length of the n-grams of a template: some run of its words is as long in every match.
+def winnowed(grams: Sequence[tuple[str, ...]], window: int) -> list[int]:
+    """Places of the n-grams that have the least hash in some window of ``window`` neighbours (the last of equals)."""
+    hashes = [(zlib.crc32(" ".join(gram).encode()), -at) for at, gram in enumerate(grams)]
+    return sorted({-min(hashes[at:at + window])[1] for at in range(max(1, len(grams) - window + 1))})
+
+
+def shared_run(words: int, min_coverage: float) -> int:
+    """Some run of a template's words is at least as long in every match.
 
     The words that may be missing part the others into runs, and the longest has at least their mean length.
     """
     missing = words - math.ceil(min_coverage * words)
-    return max(1, min(GRAM_WORDS, math.ceil((words - missing) / (missing + 1))))
+    return max(1, math.ceil((words - missing) / (missing + 1)))
 
 
 def align(template: list[str], words: list[str], offset: int) -> tuple[int, int, int]:
@@ -123,7 +135,7 @@ def licenses_in(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATE
                 min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id`` and ``licenses`` of every row: licence, template, coverage, start and end of each match.
 
-    Texts without a notice, null and empty ones included, have an empty list.
+    Texts without a notice, null and empty ones included, have an empty list; repeated rows are scanned again.
     """
     kinds = pa.list_(pa.struct([("license", pa.string()), ("template", pa.int32()), ("coverage", pa.float64()),
                                 ("start", pa.int32()), ("end", pa.int32())]))

@@ -22,7 +22,7 @@ PARTS_PER_SLOT = 32            # a slot that holds one huge group of copies is n
 
 SLACK = 0.01                   # of a fair share: shards above it by less keep their slots
 
-MAP_SCHEMA = "version int, slot int, shard int, bytes bigint, dealt_out boolean"
+MAP_SCHEMA = "version int, slot int, shard int, bytes bigint, dealt_out array<bigint>"
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -33,12 +33,12 @@ def sized(docs: DataFrame) -> DataFrame:
 
 
 def with_slots(rows: DataFrame, dealt_out: Iterable[int] = (), slots: int = SLOTS) -> DataFrame:
-    """Add ``virtual_slot``. Equal texts share a slot, except in the slots ``dealt_out``: these are
-    too heavy for one shard, and their documents go to the slot of their own hash."""
+    """Add ``virtual_slot``. Equal texts share a slot, except for the texts with a hash in ``dealt_out``: their
+    copies are too heavy for one shard together, and each goes to the slot of its own hash."""
     slot = F.pmod("text_hash", F.lit(slots)).cast("int")
     own = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(slots)).cast("int")
     heavy = list(dealt_out)
-    return rows.withColumn("virtual_slot", F.when(slot.isin(heavy), own).otherwise(slot) if heavy else slot)
+    return rows.withColumn("virtual_slot", F.when(F.col("text_hash").isin(heavy), own).otherwise(slot) if heavy else slot)
 
 
 def slot_bytes(rows: DataFrame) -> dict[int, int]:
@@ -46,6 +46,19 @@ def slot_bytes(rows: DataFrame) -> dict[int, int]:
     return {r["virtual_slot"]: r["bytes"] for r in rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()}
 
 
+def heavy_texts(placed_rows: DataFrame, sizes: dict[int, int], dealt_out: set[int], shards: int) -> set[int]:
+    """Hashes of texts whose copies together outweigh a fair share; there are fewer than ``shards``.
+
+    Such a text fills a slot that is too heavy, so only these slots are looked at.
+    """
+    total = sum(sizes.values())
+    crowded = [slot for slot, size in sizes.items() if size * shards > total]
+    if not crowded:
+        return set()
+    texts = placed_rows.where(F.col("virtual_slot").isin(crowded)).groupBy("text_hash").agg(F.sum("size").alias("bytes"))
+    return {r["text_hash"] for r in texts.where(F.col("bytes") * shards > total).collect()} - dealt_out
+
+
 def balanced_map(sizes: dict[int, int], shards: int = SHARDS, slots: int = SLOTS) -> dict[int, int]:
     """Slot to shard: the largest slot goes to the lightest shard, and so on."""
     load, placed = [(0, s) for s in range(shards)], {}
@@ -79,13 +92,13 @@ def rebalanced(placed: dict[int, int], sizes: dict[int, int], shards: int) -> di
 
 
 def latest_map(spark: SparkSession, map_dir: str | None) -> tuple[int, dict[int, int], set[int]]:
-    """Version, slot to shard, and dealt-out slots of the latest map in ``map_dir``; version 0 if there is none."""
+    """Version, slot to shard, and hashes of the dealt-out texts of the latest map in ``map_dir``; version 0 if there is none."""
     maps = read_versions(spark, map_dir, "version") if map_dir else None
     if maps is None:
         return 0, {}, set()
     version = maps.agg(F.max("version")).first()[0]
     rows = maps.where(F.col("version") == version).collect()  # one row per slot
-    return version, {r["slot"]: r["shard"] for r in rows}, {r["slot"] for r in rows if r["dealt_out"]}
+    return version, {r["slot"]: r["shard"] for r in rows}, {text for r in rows for text in r["dealt_out"]}
 
 
 def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
@@ -94,7 +107,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
 
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` (place within the shard, from 0
     without gaps), ``virtual_slot`` and ``map_version``. Null texts count as empty. Copies of a text
-    stay together unless they alone are heavier than a shard should be.
+    stay together unless they alone are heavier than a shard should be; rows that repeat a document are dealt singly
+    like any copies, and an empty table gives an empty table.
 
     ``map_dir`` keeps the versions of the map. A later run starts from the latest one, moves only the
     slots that balance or another number of shards asks for, and adds the edited map as the next version.
@@ -107,7 +121,7 @@ def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
     while True:
         placed_rows = with_slots(rows, sorted(dealt_out), slots)
         sizes = slot_bytes(placed_rows)
-        heavy = {slot for slot, size in sizes.items() if size * shards > sum(sizes.values())} - dealt_out
+        heavy = heavy_texts(placed_rows, sizes, dealt_out, shards)
         if not heavy:
             break
         dealt_out |= heavy
@@ -117,7 +131,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS,
         placed = balanced_map(sizes, shards, slots)
     changed = dealt_out != known or placed != before
     version += changed
-    slot_map = spark.createDataFrame([(version, slot, shard, sizes.get(slot, 0), slot in dealt_out)
+    home = {slot: [text for text in sorted(dealt_out) if text % slots == slot] for slot in {text % slots for text in dealt_out}}
+    slot_map = spark.createDataFrame([(version, slot, shard, sizes.get(slot, 0), home.get(slot, []))
                                       for slot, shard in sorted(placed.items())], MAP_SCHEMA)
     if map_dir and changed:
         write_version(slot_map.coalesce(1), map_dir, version, "version")

@@ -25,21 +25,36 @@ INVISIBLE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript
 BLOCK = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|"
                    r"nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>")
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-LINK = re.compile(r"""(?is)<(a|area|img|link|iframe)\b[^>]*?\s(href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+LINK = re.compile(r"""(?is)<([a-z][a-z0-9]*+)\b[^>]*?\s(href|src|action|poster|data|data-src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+TITLE = re.compile(r"(?is)<title\b[^>]*+>(.*?)</title\s*>")
+# Scripts and styles may hold text that looks like tags; their own tags count.
+CODE = re.compile(r"(?is)<!--.*?(?:-->|\Z)|(<(script|style)\b[^>]*+>).*?(?:</\2\s*>|\Z)")
 SPACES = re.compile(r"[ \t\r\f\v]+")
 
 
+def closed_part(page: str) -> int:
+    """Length of the page up to its last tag end. Behind it no tag is complete; before it every search for one soon ends."""
+    return page.rfind(">") + 1
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block."""
-    text = TAG.sub("", BLOCK.sub("\n", INVISIBLE.sub(" ", SPACES.sub(" ", page.replace("\n", " ")))))
+    text = INVISIBLE.sub(" ", SPACES.sub(" ", page.replace("\n", " ")))
+    end = closed_part(text)
+    text = TAG.sub("", BLOCK.sub("\n", text[:end])) + text[end:]
     lines = (SPACES.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
 def outgoing_links(page: str, base: str | None) -> list[str]:
-    """Links of a page as ``tag/attribute address``, resolved against its own address, in order."""
+    """Links of a page as ``tag/attribute address``, resolved against its own address, in order.
+
+    Every tag counts for its first attribute with an address, those inside ``noscript`` included.
+    """
     found = []
-    for tag, attribute, *values in LINK.findall(INVISIBLE.sub(" ", page)):
+    page = CODE.sub(lambda m: m[1] or " ", page[:closed_part(page)])
+    for link in filter(None, map(LINK.match, TAG.findall(page))):
+        tag, attribute, *values = link.groups()
         address = html.unescape(next((v for v in values if v), "")).strip()
         try:
             address = urljoin(base or "", address)
@@ -49,6 +64,12 @@ def outgoing_links(page: str, base: str | None) -> list[str]:
     return found
 
 
+def title(page: str) -> str:
+    """The page's title on one line, empty if it has none."""
+    found = TITLE.search(page[:closed_part(page)])
+    return " ".join(html.unescape(found[1]).split()) if found else ""
+
+
 def digest(content: bytes) -> str:
     """SHA-1 in base 32, as WARC digests are usually written."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -66,7 +87,7 @@ def derived_record(kind: str, row: dict, content_type: str, content: str) -> dic
     """
     block = content.encode("utf-8", "replace")
     fields = [
-        ("WARC-Type", kind), ("WARC-Record-ID", derived_id(row["record_id"] or row["target_uri"] or str(row["doc_id"]), kind)),
+        ("WARC-Type", kind), ("WARC-Record-ID", derived_id(row["record_id"] or f"{row['doc_id']} {row['target_uri']} {row['date']}", kind)),
         ("WARC-Date", row["date"]), ("WARC-Target-URI", row["target_uri"]), ("WARC-Refers-To", row["record_id"]),
         ("WARC-Source-Content-Type", row["content_type"]), ("WARC-Source-Payload-Digest", row["payload_digest"]),
         ("WARC-Block-Digest", digest(block)), ("Content-Type", content_type), ("Content-Length", str(len(block)))]
@@ -92,7 +113,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
                 records = []
                 for row in batch.slice(start, 256).to_pylist():
                     page = row["payload"] or ""
-                    links = "".join(f"outlink: {link}\r\n" for link in outgoing_links(page, row["target_uri"]))
+                    about = f"title: {title(page)}\r\n" if title(page) else ""
+                    links = about + "".join(f"outlink: {link}\r\n" for link in outgoing_links(page, row["target_uri"]))
                     records += [derived_record("metadata", row, "application/warc-fields", links),
                                 derived_record("conversion", row, "text/plain; charset=utf-8", plain_text(page))]
                 ids = pa.array([r["doc_id"] for r in records], batch.schema.field("doc_id").type)

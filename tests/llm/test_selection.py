@@ -69,6 +69,13 @@ def test_copies_of_few_texts_fill_all_shards(spark):
     assert len(load) == 4 and max(load) < 1.05 * min(load)
 
 
+def test_small_groups_stay_whole_beside_a_heavy_text(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "if(id % 2 = 0, 'the hot text', concat('group ', id div 8)) text")
+    found = sharding.sharded(docs, 4, slots=64).join(docs, "doc_id").groupBy("text").agg({"shard": "collect_set", "size": "sum"}).collect()
+    shards = {r.text: len(r["collect_set(shard)"]) for r in found}
+    assert shards.pop("the hot text") == 4 and set(shards.values()) == {1} and len(shards) == 500
+
+
 def test_grown_corpus_keeps_its_shards(spark, scratch):
     def run(rows, shards):
         docs = spark.range(rows).selectExpr("id doc_id", "repeat(cast(id as string), if(id < 6000, cast(1 + id % 50 as int), 700)) text")

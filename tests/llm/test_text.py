@@ -1,6 +1,8 @@
 import gzip
 import itertools
 import os
+import random
+import time
 
 import pytest
 
@@ -76,6 +78,22 @@ def test_notices_with_missing_or_changed_words_are_found():
                     assert licenses.find_licenses(text, index), text
 
 
+def test_every_match_of_full_alignment_is_found_through_the_index():
+    """Long templates with spread changes: what aligns well enough is also a candidate."""
+    index, rng = licenses.TemplateIndex(licenses.TEMPLATES), random.Random(6)
+    kept = sum(len(index.words[template]) > 30 for places in index.places.values() for template, _ in places)
+    assert 0 < kept < 0.9 * sum(len(words) - 2 for words in index.words if len(words) > 30)
+    for template, words in enumerate(index.words):
+        plain = [i for i, w in enumerate(words) if w not in index.telling[template]]
+        missing = min(int(len(words) * (1 - licenses.MIN_COVERAGE) + 1e-9), len(plain))
+        for start in range(6):
+            # Every fifth word leaves the shortest runs; else words go at random.
+            gone = set(plain[start::5][:missing] if start < 5 else rng.sample(plain, missing))
+            text = ["x" if i in gone else w for i, w in enumerate(words)]
+            if licenses.align(words, text, 0)[0] >= licenses.MIN_COVERAGE * len(words):
+                assert licenses.find_licenses(" ".join(text), index), text
+
+
 def test_related_licences_are_told_apart():
     index = licenses.TemplateIndex(licenses.TEMPLATES)
     gnu = "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License " \
@@ -103,6 +121,13 @@ def responses(spark):
                                        "content_type string, payload_digest string, payload string")
 
 
+def test_unclosed_tags_take_no_longer_than_others():
+    for text in ("<a ", "<a href=x ", "<p ", "<script ", "<a title='", "<!-- "):
+        page, start = text * (1_000_000 // len(text)), time.process_time()
+        warc.plain_text(page), warc.outgoing_links(page, "http://a.example/"), warc.plain_text(page + ">"), warc.outgoing_links(page + ">", None)
+        assert time.process_time() - start < 5, text
+
+
 def test_derived_records_refer_to_their_response(spark, responses, scratch):
     records = warc.derive_records(responses)
     rows = [r for r in records.collect()]
@@ -111,7 +136,7 @@ def test_derived_records_refer_to_their_response(spark, responses, scratch):
     assert text.content == "Home\nCafé one two\nthree 1 < 2"
     assert text.headers["WARC-Refers-To"] == "<urn:uuid:1>" and text.headers["WARC-Source-Payload-Digest"] == "sha1:ABC"
     links = next(r for r in rows if r.warc_type == "metadata" and "home" in r.content)
-    assert links.content == "outlink: a/href http://a.example/home?a=1&b=2\r\noutlink: img/src http://a.example/x/pic.png\r\n"
+    assert links.content == "title: T\r\noutlink: a/href http://a.example/home?a=1&b=2\r\noutlink: img/src http://a.example/x/pic.png\r\n"
     warc.write_warc(records.coalesce(1), f"{scratch}/warc")
     part = next(f for f in os.listdir(f"{scratch}/warc") if f.endswith(".gz"))
     data, read = gzip.open(f"{scratch}/warc/{part}").read(), 0
