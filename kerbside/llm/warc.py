@@ -53,7 +53,7 @@ def outgoing_links(page: str, base: str | None) -> list[str]:
     """
     found = []
     page = CODE.sub(lambda m: m[1] or " ", page[:closed_part(page)])
-    for link in filter(None, map(LINK.match, TAG.findall(page))):
+    for link in filter(None, (LINK.match(tag) for tag in TAG.findall(page) if "=" in tag)):
         tag, attribute, *values = link.groups()
         address = html.unescape(next((v for v in values if v), "")).strip()
         try:
