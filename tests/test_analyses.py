@@ -88,3 +88,15 @@ def test_a_silent_device_lowers_completeness(spark, tables):
     data = tables((1, "a", 3, 0, "1"), (1, "b", 3, 0, "1"), (1, "a", 3, 1, "1"))
     assert found(environment.hourly_reading_completeness(spark, data, expected_per_hour=1),
                  "datetime", "devices", "completeness") == [(at(3, 0), 2, 1.0), (at(3, 1), 2, 0.5)]
+
+
+def test_only_small_tables_are_broadcast(spark):
+    from kerbside.operators.joins import bounded_broadcast
+
+    rows = spark.range(1000).selectExpr("id", "repeat('x', 100) as text", "array(id, id) as pair")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(rows)) and hinted(bounded_broadcast(rows.limit(0)))
+    assert not hinted(bounded_broadcast(rows, max_rows=999)) and not hinted(bounded_broadcast(rows, max_bytes=100_000))
