@@ -13,6 +13,7 @@ that starts there allows no more than these until it has left that third.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.common import DOCUMENT_KEY, document_key, written
 from kerbside.llm.components import component_of
+from kerbside.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -30,6 +32,7 @@ HASH_SEED = 42
 
 STARTS = (0, 21, 42, 64)       # the thirds of a fingerprint
 SUBTREE_NODES = 1 << 15        # fingerprints below a node where a task takes over
+DEEPER_BITS = 3                # bits by which crowded subtrees are dealt out again
 FRONTIER = 1 << 20             # node pairs held at once
 HASHED_AT_ONCE = 1 << 16       # shingles of a long text
 
@@ -134,20 +137,53 @@ def linked(a: np.ndarray, b: np.ndarray | None, depth: int, third: int, max_bits
     return label
 
 
-def fingerprint_links(prints: DataFrame, count: int, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (``a``, ``b``) that connect distinct ``fingerprint`` values as far as differences of up
-    to ``max_bits`` bits do. Each task returns a tree per group it finds, not all pairs."""
-    depth = min(STARTS[1], max(0, (max(count, 1) // SUBTREE_NODES).bit_length()))
-    early = max_bits // (len(STARTS) - 1)
-    masks = [sum(1 << i for i in bits) for n in range(early + 1) for bits in combinations(range(depth), n)]
+def _meeting_below(pairs: DataFrame, depth: int, deeper: int, max_bits: int) -> DataFrame:
+    """Go down from pairs of trie nodes at ``depth`` to the pairs below them at ``deeper``.
+
+    A row is a fingerprint (``turned``) in one of the two nodes ``low`` and ``high``, given by their paths
+    from ``start``. Pairs whose paths differ in too many bits are dropped.
+    """
+    step, allowed = deeper - depth, max_bits // (len(STARTS) - 1) if deeper <= STARTS[1] else max_bits
+    masks = [sum(1 << i for i in bits) for n in range(min(step, allowed) + 1) for bits in combinations(range(step), n)]
+    node = F.shiftrightunsigned("turned", 64 - deeper) if deeper else F.lit(0).cast("long")
+    apart = F.shiftleft(F.col("low").bitwiseXOR(F.col("high")), step).bitwiseXOR(F.col("mask"))
+    return (pairs.withColumn("mask", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])))
+            .select("start", "turned", node.alias("node"), apart.alias("apart")).where(F.bit_count("apart") <= allowed)
+            .withColumn("other", F.col("node").bitwiseXOR(F.col("apart")))
+            .select("start", F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"), "turned"))
+
+
+def subtree_pairs(prints: DataFrame, count: int, max_bits: int = MAX_BITS) -> list[tuple[int, DataFrame]]:
+    """Pairs of subtrees for tasks to walk, as (depth, rows of ``start``, ``low``, ``high``, ``turned``).
+
+    The depth follows from the ``count`` of fingerprints. Where they crowd below a few nodes, as those of
+    pages from one template do, the crowded pairs are dealt out again by their next bits, until none has more
+    than two full subtrees.
+    """
     turned = F.array(*[F.struct(F.lit(s).alias("start"), (F.shiftleft("fingerprint", s).bitwiseOR(
         F.shiftrightunsigned("fingerprint", 64 - s)) if s else F.col("fingerprint")).alias("turned")) for s in STARTS[:-1]])
-    node = F.shiftrightunsigned("turned", 64 - depth) if depth else F.lit(0).cast("long")
-    dealt = (prints.select(F.explode(turned).alias("t")).select("t.*").withColumn("node", node)
-             .withColumn("mask", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])))
-             .withColumn("other", F.col("node").bitwiseXOR(F.col("mask")))
-             .select("start", F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"), "turned"))
-
+    root = F.lit(0).cast("long")
+    depth = min(STARTS[1], max(0, (max(count, 1) // SUBTREE_NODES).bit_length()))
+    pairs = _meeting_below(prints.select(F.explode(turned).alias("t")).select("t.*", root.alias("low"), root.alias("high")),
+                           0, depth, max_bits)
+    key, found = ["start", "low", "high"], []
+    while True:
+        in_low = F.shiftrightunsigned("turned", 64 - depth) == F.col("low") if depth else F.lit(True)
+        crowded = written(
+            pairs.groupBy(*key).agg(F.count("*").alias("n"), F.count_if(in_low).alias("n_low"))
+            .where(F.col("n") > 2 * SUBTREE_NODES), "crowded-subtrees")
+        if crowded.isEmpty():
+            return [*found, (depth, pairs)]
+        crowded = bounded_broadcast(crowded)
+        found.append((depth, pairs.join(crowded, key, "left_anti")))
+        # A node without a partner has nothing to meet.
+        meeting = crowded.where("low = high or n_low between 1 and n - 1")
+        deeper = min(depth + DEEPER_BITS, STARTS[1] if depth < STARTS[1] else 63)
+        pairs = written(_meeting_below(pairs.join(meeting.select(*key), key, "left_semi"), depth, deeper, max_bits), "subtree-pairs")
+        depth = deeper
+
+
+def _walked(pairs: DataFrame, depth: int, max_bits: int) -> DataFrame:
     def walk(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         start, low, high = (k.as_py() for k in key)
         values = np.sort(table.column("turned").to_numpy().view(np.uint64))
@@ -161,7 +197,13 @@ def fingerprint_links(prints: DataFrame, count: int, max_bits: int = MAX_BITS) -
         back = lambda x: (x if not start else (x >> np.uint64(start)) | (x << np.uint64(64 - start))).view(np.int64)
         return pa.table({"a": back(values[child]), "b": back(values[label[child]])})
 
-    return dealt.groupBy("start", "low", "high").applyInArrow(walk, "a bigint, b bigint")
+    return pairs.groupBy("start", "low", "high").applyInArrow(walk, "a bigint, b bigint")
+
+
+def fingerprint_links(prints: DataFrame, count: int, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (``a``, ``b``) that connect distinct ``fingerprint`` values as far as differences of up
+    to ``max_bits`` bits do. Each task returns a tree per group it finds, not all pairs."""
+    return reduce(DataFrame.unionByName, (_walked(pairs, depth, max_bits) for depth, pairs in subtree_pairs(prints, count, max_bits)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

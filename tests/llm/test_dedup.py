@@ -82,24 +82,42 @@ def test_near_duplicates_match_comparing_all_pairs(spark, monkeypatch):
     assert left.count() == len(smallest)
 
 
-def test_trie_join_of_dense_and_random_fingerprints(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SUBTREE_NODES", 64)
-    rng = np.random.default_rng(1)
-    values = set(rng.integers(0, 1 << 63, 300).tolist())
-    for centre in list(values)[:40]:
-        for _ in range(12):
-            flips = rng.choice(64, rng.integers(1, 9), replace=False)
-            values.add(centre ^ sum(1 << int(b) for b in flips))
+def check_links(spark, values):
     values = sorted(values)
     label = plain_components(values, lambda a, b: (a ^ b).bit_count() <= 4)
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint").repartition(3), len(values))
-    root = {r.node: r.component for r in component_of(links).collect()}
+    prints = spark.createDataFrame([(v,) for v in signed], "fingerprint bigint").repartition(3)
+    root = {r.node: r.component for r in component_of(simhash.fingerprint_links(prints, len(values))).collect()}
     found = defaultdict(set), defaultdict(set)
     for v, c in zip(signed, label):
         found[0][c].add(v)
         found[1][root.get(v, v)].add(v)
     assert sorted(map(sorted, found[0].values())) == sorted(map(sorted, found[1].values()))
+    return prints
+
+
+def near(rng, centres, bits):
+    return {c ^ sum(1 << int(b) for b in rng.choice(bits, rng.integers(1, 9), replace=False)) for c in centres for _ in range(12)}
+
+
+def test_trie_join_of_dense_and_random_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SUBTREE_NODES", 64)
+    rng = np.random.default_rng(1)
+    values = rng.integers(0, 1 << 63, 300).tolist()
+    check_links(spark, {*values, *near(rng, values[:40], 64)})
+
+
+def test_crowded_subtrees_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SUBTREE_NODES", 40)
+    rng = np.random.default_rng(2)
+    crowd = [(0x2F0F3C5A << 34) + v for v in rng.integers(0, 1 << 34, 250).tolist()]  # the first 30 bits are the same
+    apart = rng.integers(0, 1 << 63, 60).tolist()
+    values = {*crowd, *apart, *near(rng, crowd[:25], 34), *near(rng, apart[:5] + crowd[:5], 64)}
+    prints = check_links(spark, values)
+    subtrees = simhash.subtree_pairs(prints, len(values))
+    assert len(subtrees) > 3
+    for _, pairs in subtrees:
+        assert pairs.groupBy("start", "low", "high").count().where(f"count > {2 * simhash.SUBTREE_NODES}").isEmpty()
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
