@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from kerbside.llm import mixing, quality, sharding, toxicity
+from kerbside.llm.samples import labelled_sample
 from tests.llm.rows import documents, empty, prose
 
 
@@ -161,3 +162,15 @@ def test_missing_labels_and_empty_tables(spark):
     nothing = empty(spark)
     assert quality.quality_of(nothing, None).count() == toxicity.toxicity_of(nothing, {}).count() == 0
     assert mixing.mix_sources(nothing).count() == sharding.sharded(nothing).count() == 0
+
+
+def test_samples_skip_long_texts_before_they_are_drawn_and_stay_bounded(spark):
+    rows = [(i, "x" * (500 if i % 4 else 20) + str(i)) for i in range(200)] + [(4, "x" * 20 + "4")] * 50
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i // 4 % 2) for i in range(200)], "doc_id bigint, toxic int")
+    texts, known, sizes = labelled_sample(docs, labels, "toxic", 20, 100)
+    assert sizes == {0: 100, 1: 100} and known.count(0) == known.count(1) == 20
+    assert len(set(texts)) == 40 and max(map(len, texts)) < 100
+    assert labelled_sample(docs.repartition(7), labels, "toxic", 20, 100)[0] == texts
+    few = labelled_sample(docs, labels, "toxic", 20, 100, sampled_chars=400)[0]
+    assert 10 <= len(few) and sum(map(len, few)) <= 400
