@@ -19,7 +19,9 @@ from kerbside.functions import is_number, iso_timestamp, number_value
 from kerbside.session import configure, state_folder
 from kerbside.sources.manifest import SLICE_FILE_PATTERN
 from kerbside.sources.tables import read_table
-from kerbside.streaming.state import latest_days, read_optional, read_versions, stream_source, write_version
+from kerbside.streaming.state import (
+    SNAPSHOT_EVERY, latest_days, read_optional, read_versions, snapshot_when_due, stream_source, write_version,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_BYTES = 1 << 40  # slice files worked on at once by the incremental job
@@ -70,8 +72,10 @@ def _refresh(spark: SparkSession, folder: str, version: int) -> None:
         write_version(hours, f"{folder}/hourly", version, partition_by=("day",))
 
 
-def _add_files(rows: DataFrame, sites: DataFrame, tolerance: float, folder: str, version: int) -> None:
+def _add_files(rows: DataFrame, sites: DataFrame, tolerance: float, folder: str, version: int, snapshot_every: int) -> None:
     """Bring the hourly table up to date with whole slice files, given all their readings."""
+    for table, newest_per in (("partials", "source_file"), ("hourly", "day")):
+        snapshot_when_due(rows.sparkSession, f"{folder}/{table}", version, newest_per, ("day",), snapshot_every)
     # Two outputs read the candidates; what is lost with an executor is computed again.
     cand = _typed(drop_copies(rows), sites, tolerance).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -91,7 +95,7 @@ def _result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_environment_batch(batch: DataFrame, batch_id: int, folder: str, sites: DataFrame,
-                              tolerance: float = BOX_TOLERANCE) -> None:
+                              tolerance: float = BOX_TOLERANCE, snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """One micro-batch: keep its readings and work out anew every slice file that it touches.
 
     Readings are stored by the day in their file's name, so only the touched days are read again.
@@ -108,7 +112,7 @@ def process_environment_batch(batch: DataFrame, batch_id: int, folder: str, site
     days = [r["slice_day"] for r in new.select("slice_day").distinct().collect()]
     if days:
         whole = rows.where(F.col("slice_day").isin(days)).join(new.select("source_file").distinct(), "source_file", "left_semi")
-        _add_files(whole.drop("v", "slice_day"), sites, tolerance, folder, batch_id)
+        _add_files(whole.drop("v", "slice_day"), sites, tolerance, folder, batch_id, snapshot_every)
 
 
 def streaming_environment_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -190,13 +194,14 @@ def next_files(pending: DataFrame, batch_bytes: int) -> DataFrame | None:
 
 def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                    batch_bytes: int = BATCH_BYTES, max_batches: int | None = None,
-                                   tolerance: float = BOX_TOLERANCE) -> DataFrame:
+                                   tolerance: float = BOX_TOLERANCE, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Keep the all-site hourly table current as slice files arrive (received_at order).
 
     Each batch takes the next unprocessed files, as many days of arrival as ``batch_bytes`` holds,
     writes their per-file partial sums, rewrites the days they touch, and records the files as
     processed last. After a stop the next run redoes the unrecorded batch under the same id, so
     nothing is counted twice. ``max_batches`` bounds one run (None: until every file is processed).
+    Sums, hours and processed names are gathered into a snapshot every ``snapshot_every`` batches or more.
     """
     configure(spark)
     folder = state_dir or state_folder(spark, "environment_hourly_incremental", data_dir)
@@ -216,7 +221,8 @@ def environment_hourly_incremental(spark: SparkSession, data_dir: str, state_dir
         write_version(chosen, f"{folder}/chosen", batch_id)
         names = read_versions(spark, f"{folder}/chosen").where(F.col("v") == batch_id).select("file_name")
         rows = _prefilter(env).join(bounded_broadcast(names.withColumnRenamed("file_name", "source_file")), "source_file", "left_semi")
-        _add_files(rows, sites, tolerance, folder, batch_id)
+        _add_files(rows, sites, tolerance, folder, batch_id, snapshot_every)
+        snapshot_when_due(spark, f"{folder}/processed", batch_id, "file_name", every=snapshot_every)
         write_version(names, f"{folder}/processed", batch_id)
         done += 1
     return _result(spark, folder)

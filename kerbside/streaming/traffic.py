@@ -19,7 +19,9 @@ from kerbside.operators.counters import counter_deltas, last_counters
 from kerbside.presets import COUNTER_CHUNK_ROWS
 from kerbside.session import configure, state_folder
 from kerbside.sources.tables import read_table
-from kerbside.streaming.state import latest_days, read_versions, state_before, stream_source, write_version
+from kerbside.streaming.state import (
+    SNAPSHOT_EVERY, latest_days, read_versions, snapshot_when_due, state_before, stream_source, write_version,
+)
 
 KEYS = ("locationName", "zoneId")
 RESULT_SCHEMA = "locationName string, datetime timestamp_ntz, traffic_pkw_total bigint, traffic_pkw_avg_speed double"
@@ -63,7 +65,8 @@ def _result(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(*cols)
 
 
-def process_traffic_batch(batch: DataFrame, batch_id: int, folder: str, chunk_rows: int = COUNTER_CHUNK_ROWS) -> None:
+def process_traffic_batch(batch: DataFrame, batch_id: int, folder: str, chunk_rows: int = COUNTER_CHUNK_ROWS,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """One micro-batch: keep its clean rows and work out anew every delivered file that it touches.
 
     Per file this leaves the hourly sums of the increments within the file, and each zone's first
@@ -71,6 +74,8 @@ def process_traffic_batch(batch: DataFrame, batch_id: int, folder: str, chunk_ro
     file's rows arrive, in how many batches, or how often.
     """
     spark = batch.sparkSession
+    for table in ("partials", "ends"):
+        snapshot_when_due(spark, f"{folder}/{table}", batch_id, "source_file", every=snapshot_every)
     write_version(clean_traffic(counted_traffic(batch)), f"{folder}/rows", batch_id, partition_by=("file_start",))
     rows = read_versions(spark, f"{folder}/rows")
     if rows is None:

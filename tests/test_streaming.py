@@ -72,6 +72,43 @@ def test_incremental_files_equal_batch_after_a_stop(spark, small, scratch):
     assert_same(rows(environment_hourly_incremental(spark, small, state_dir=scratch), ENV_KEYS), batch)
 
 
+def test_incremental_files_go_on_from_snapshots(spark, small, scratch):
+    environment_hourly_incremental(spark, small, state_dir=scratch, batch_bytes=1, max_batches=5, snapshot_every=2)
+    # Batches 2 and 4 took one each; the newest holds all before batch 4, and only that batch lies beside it.
+    assert spark.read.parquet(f"{scratch}/partials/_snapshots").count() == 2
+    newest = spark.read.parquet(f"{scratch}/partials/_snapshots").agg(F.max("name")).first()[0]
+    tail = spark.read.parquet(f"{scratch}/partials/_from-{newest}/versions/_commits")
+    assert [r.v for r in tail.collect()] == [4]
+    done = rows(environment_hourly_incremental(spark, small, state_dir=scratch, snapshot_every=2), ENV_KEYS)
+    assert_same(done, rows(all_sites_hourly(spark, small), ENV_KEYS))
+
+
+def test_snapshots_keep_what_counts_and_survive_a_stop(spark, scratch, monkeypatch):
+    from kerbside.streaming import state
+
+    def write(version, *pairs):
+        state.write_version(spark.createDataFrame(list(pairs), "day string, x int"), scratch, version, partition_by=("day",))
+
+    def found(read=state.latest_days):
+        return sorted((r.day, r.x) for r in read(spark, scratch).select(F.col("day").cast("string"), "x").collect())
+
+    state.take_snapshot(spark, scratch, 5, "day")  # nothing there yet
+    write(0, ("a", 1), ("b", 2))
+    write(1, ("a", 3))
+    state.take_snapshot(spark, scratch, 2, "day", partition_by=("day",))
+    assert found() == found(state.read_versions) == [("a", 3), ("b", 2)]
+    write(2, ("b", 4), ("c", 5))
+    write(1, ("a", 6))  # run again after the snapshot
+    assert found() == [("a", 6), ("b", 4), ("c", 5)]
+    with monkeypatch.context() as m:  # the snapshot's data are written, but the run stops before it is listed
+        m.setattr(type(spark), "createDataFrame", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            state.take_snapshot(spark, scratch, 3, "day", partition_by=("day",))
+    assert found() == [("a", 6), ("b", 4), ("c", 5)]
+    state.take_snapshot(spark, scratch, 3, "day", partition_by=("day",))
+    assert found() == found(state.read_versions) == [("a", 6), ("b", 4), ("c", 5)]
+
+
 def test_environment_jobs_on_tables_with_nulls_and_repeated_rows(spark, data_root, scratch):
     odd = os.path.join(data_root, "odd")
     batch = rows(all_sites_hourly(spark, odd), ENV_KEYS)
