@@ -114,27 +114,36 @@ def approx_daily_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
             .select("site_id", "parameter", "day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
 
 
-def exact_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median of raw values per site, parameter and day.
+def exact_medians(values: DataFrame, keys: list[str], ranges_per_unit: int = 256) -> DataFrame:
+    """``keys``, ``readings`` and the exact ``median`` of ``value`` for each group; keys and values are never null.
 
-    Values are counted first (with map-side combining), then the middle ranks are found by a
-    running count over the distinct values of a group; no group's raw readings are gathered.
+    Values are counted first, then counted by range (narrow near zero, wider with the size of the value).
+    These few counts tell which range, or which two, the middle ranks fall into. Only the values there are
+    put in order, so neither a group's readings nor its different values are ever gathered in one task.
     """
-    keys = ["site_id", "parameter", "day"]
-    counts = _daily_values(spark, data_dir).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    r = counts.withColumn("cum", F.sum("c").over(running)).withColumn("n", F.sum("c").over(whole))
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.floor(F.col("n") / 2) + 1
+    size = F.floor(F.log1p(F.abs("value")) * ranges_per_unit)
+    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")).withColumn("range", F.signum("value") * size)
+    groups = Window.partitionBy(*keys)
+    ranges = (counts.groupBy(*keys, "range").agg(F.sum("c").alias("inside"))
+              .withColumn("through", F.sum("inside").over(groups.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("readings", F.sum("inside").over(groups)).withColumn("before", F.col("through") - F.col("inside")))
+    lo, hi = F.floor((F.col("readings") + 1) / 2), F.floor(F.col("readings") / 2) + 1
+    middle = ranges.where((F.col("through") >= lo) & (F.col("before") < hi)).select(*keys, "range", "before", "readings")
+    order = Window.partitionBy(*keys, "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(middle, [*keys, "range"]).withColumn("rank", F.col("before") + F.sum("c").over(order))
 
     def at(rank):
-        return F.max(F.when((F.col("cum") >= rank) & (F.col("cum") - F.col("c") < rank), F.col("value")))
+        return F.max(F.when((F.col("rank") >= rank) & (F.col("rank") - F.col("c") < rank), F.col("value")))
 
-    return (r.groupBy(*keys).agg(F.max("n").alias("readings"), at(lo).alias("lo"), at(hi).alias("hi"))
+    return (ranked.groupBy(*keys, "readings").agg(at(lo).alias("lo"), at(hi).alias("hi"))
             .select(*keys, F.col("readings").cast("bigint"), ((F.col("lo") + F.col("hi")) / 2).alias("median")))
 
 
+def exact_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of raw values per site, parameter and day."""
+    return exact_medians(_daily_values(spark, data_dir), ["site_id", "parameter", "day"])
+
+
 def sensor_outage_intervals(spark: SparkSession, data_dir: str, min_hours: int = 6,
                             parameters=ALLOWED_PARAMETERS) -> DataFrame:
     """Runs of at least ``min_hours`` hours without a usable reading, per device and parameter."""

@@ -47,6 +47,19 @@ def test_approx_quantiles_within_rank_bounds(spark, sf):
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
 
+def test_exact_medians_of_close_far_and_negative_values(spark):
+    import random
+    import statistics
+
+    # Made-up values: repeats, both signs, infinity, wide gaps, and many values within one range.
+    rng = random.Random(3)
+    groups = {"one": [7.5], "zero": [0.0, -0.0, 0.0], "pair": [-3.0, 1e12], "close": [5 + i * 1e-9 for i in range(501)],
+              "mixed": [rng.gauss(0, 50) for _ in range(400)] + [1.0] * 99, "endless": [1.0, math.inf, 2.0]}
+    values = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, value double")
+    got = {r.k: (r.readings, r.median) for r in analytics.exact_medians(values, ["k"]).collect()}
+    assert got == {k: (len(vs), statistics.median(vs)) for k, vs in groups.items()}
+
+
 def test_location_variants_match_python_folding(spark, sf):
     con = duckdb.connect()
     rows = con.execute(f"SELECT locationName, count(*) FROM (SELECT DISTINCT source_file, pos, locationName FROM "
