@@ -13,6 +13,7 @@ open only these two. Folders that a newer snapshot has replaced are read no more
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 
@@ -24,6 +25,7 @@ from kerbside.sources.tables import read_table
 COMMITS = "_commits"
 SNAPSHOTS = "_snapshots"
 SNAPSHOT_EVERY = 64  # versions, at least
+BACKLOG_BATCHES = 4  # micro-batches in which all files of a table are taken, at most
 
 
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
@@ -135,17 +137,22 @@ def latest_days(spark: SparkSession, path: str, column: str = "v") -> DataFrame
     return table.join(newest, ["day", column], "left_semi").drop(column)
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None,
+                  backlog_batches: int = BACKLOG_BATCHES) -> DataFrame:
     """A landed table read as a stream of its files (``max_files`` files per micro-batch).
 
+    Every micro-batch has fixed costs and may read kept rows again. So by default it takes as many files
+    as it needs to be through with the whole table in ``backlog_batches``, however many files there are.
+
     A table stored as one file (not a folder of parts) cannot be a stream path itself; it is
     streamed from its folder, filtered to that file name. Spark's own file listing tells the
     two apart on any storage.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     batch = read_table(spark, data_dir, name)
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files)
     files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema).option(
+        "maxFilesPerTrigger", max_files or max(1, math.ceil(len(files) / backlog_batches)))
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
     return reader.parquet(path)
