@@ -111,7 +111,7 @@ def traffic_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_traffic_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                             files_per_batch: int = 1, chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
+                             files_per_batch: int | None = None, chunk_rows: int = COUNTER_CHUNK_ROWS) -> DataFrame:
     """Hourly cars and speeds per location, kept current from traffic records read as a stream.
 
     Progress lives in ``checkpoint``; a restart continues from the last committed micro-batch.
