@@ -48,8 +48,9 @@ def delivery_latency(spark: SparkSession, data_dir: str, first_day: dt.date = PE
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slice file: readings before its slice and at or after its end."""
-    env = (read_table(spark, data_dir, "env_readings").where(F.col("source_file").rlike(mf.SLICE_FILE_PATTERN))
-           .select("source_file", "pos", "timestamp").transform(drop_copies))
+    landed = read_table(spark, data_dir, "env_readings")
+    env = (landed.where(F.col("source_file").rlike(mf.SLICE_FILE_PATTERN))
+           .select("source_file", "pos", "timestamp").transform(drop_copies, landed=landed))
     named = env.select("source_file", iso_timestamp("timestamp").alias("t"), *mf.parse_slice_name("source_file"))
     start, end = mf.slice_bounds(F.col("name_date"), F.col("name_slice"))
     return (
@@ -89,7 +90,7 @@ def parameter_catalog(spark: SparkSession, data_dir: str, allowed=ALLOWED_PARAME
     """Every parameter text (null included) with its reading count and whether it is allowed."""
     env = read_table(spark, data_dir, "env_readings").select("source_file", "pos", "parameter")
     return (
-        env.transform(drop_copies).groupBy("parameter").agg(F.count(F.lit(1)).alias("readings"))
+        env.transform(drop_copies, landed=env).groupBy("parameter").agg(F.count(F.lit(1)).alias("readings"))
         .withColumn("allowed", F.coalesce(F.col("parameter").isin(list(allowed)), F.lit(False)))
     )
 
@@ -131,8 +132,9 @@ def location_name_variants(spark: SparkSession, data_dir: str, watched=WATCHED_L
 
     Rows are counted per name first, so the Python fold runs once per distinct name.
     """
-    names = (read_table(spark, data_dir, "traffic_readings").where(F.col("locationName").isNotNull())
-             .select("source_file", "pos", "locationName").transform(drop_copies)
+    landed = read_table(spark, data_dir, "traffic_readings")
+    names = (landed.where(F.col("locationName").isNotNull())
+             .select("source_file", "pos", "locationName").transform(drop_copies, landed=landed)
              .groupBy("locationName").agg(F.count(F.lit(1)).alias("rows")))
     targets = [fold_text(w) for w in watched]
     return (names.where(_fold_udf()(F.col("locationName")).isin(targets))
