@@ -6,13 +6,13 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions import counter_value, floor_hour, is_counter, is_number, iso_timestamp, number_value
 from kerbside.functions.numbers import counter_sql, number_sql
 from kerbside.functions.timestamps import iso_timestamp_sql
-from kerbside.operators.cleaning import drop_copies, sql_list
+from kerbside.operators.cleaning import deal_out, drop_copies, sql_list
 from kerbside.presets import ALLOWED_PARAMETERS, PERIOD_END, PERIOD_START, WATCHED_LOCATIONS
 from kerbside.sources import manifest as mf
 from kerbside.sources.tables import read_table
@@ -96,13 +96,19 @@ def parameter_catalog(spark: SparkSession, data_dir: str, allowed=ALLOWED_PARAME
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Same device, parameter and timestamp text at two or more file positions."""
-    env = (read_table(spark, data_dir, "env_readings")
-           .where(F.col("device").isNotNull() & F.col("parameter").isNotNull() & F.col("timestamp").isNotNull())
-           .select("source_file", "pos", "device", "parameter", "timestamp", "value")
-           .transform(drop_copies))
+    """Same device, parameter and timestamp text at two or more file positions.
+
+    Readings are shuffled once, by these three. Most occur once and go before anything is counted;
+    landed copies of a reading are equal in all columns, so they meet in the same task.
+    """
+    reading = ["device", "parameter", "timestamp"]
+    landed = read_table(spark, data_dir, "env_readings")
+    env = (landed.where(F.col("device").isNotNull() & F.col("parameter").isNotNull() & F.col("timestamp").isNotNull())
+           .select("source_file", "pos", *reading, "value").transform(deal_out, reading, landed))
+    repeated = (env.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*reading)))
+                .where(F.col("_rows") >= 2).drop("_rows").distinct())
     return (
-        env.groupBy("device", "parameter", "timestamp").agg(
+        repeated.groupBy(*reading).agg(
             F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
             F.count_distinct("value").alias("values"))
         .where(F.col("copies") >= 2)
